@@ -47,17 +47,33 @@ MODELS = {"lr": logistic_regression_estimator, "nb": naive_bayes_estimator,
           "svm": linear_svm_estimator}
 
 
-def fit_concurrently(jobs: list[tuple[Estimator, DataFrame]], parallelism: int = 8) -> list[Model]:
-    """Fit each (estimator, data) pair; up to ``parallelism`` fits at once."""
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+# Most fits in flight at once.  Iterative solvers run one small job per
+# iteration, so many concurrent fits keep the executors busy.
+MAX_CONCURRENT_FITS = 32
+
+# Rows per partition of a table that model fits scan: big enough that a
+# solver iteration is not dominated by per-task overhead, small enough to
+# spread a large training set over the cluster.
+ROWS_PER_PARTITION = 250_000
+
+
+def fit_concurrently(jobs: list[tuple[Estimator, DataFrame]],
+                     parallelism: int | None = None) -> list[Model]:
+    """Fit each (estimator, data) pair, up to ``parallelism`` at once
+    (default: all of them, at most ``MAX_CONCURRENT_FITS``)."""
+    workers = parallelism or min(MAX_CONCURRENT_FITS, len(jobs))
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         return list(pool.map(lambda job: job[0].fit(job[1]), jobs))
 
 
-def materialize(df: DataFrame, folder: str) -> DataFrame:
+def materialize(df: DataFrame, folder: str, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Write ``df`` to ``folder`` and read it back: a short lineage for data
-    that many fits scan repeatedly."""
+    that many fits scan repeatedly.  The read-back table is coalesced to about
+    ``rows_per_partition`` rows per partition (never split further)."""
     df.write.mode("errorifexists").parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    back = df.sparkSession.read.parquet(folder)
+    wanted = max(1, -(-back.count() // rows_per_partition))
+    return back.coalesce(wanted) if wanted < back.rdd.getNumPartitions() else back
 
 
 def _train_and_predict(spark: SparkSession, data_dir: str, name: str, estimator: Estimator,
@@ -131,7 +147,7 @@ def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate(train: DataFrame, models: dict, folds: list[int],
-                   parallelism: int = 8) -> DataFrame:
+                   parallelism: int | None = None) -> DataFrame:
     """(model, fold, f1): weighted F1 on each held-out fold after fitting on
     the other folds.  ``train`` has id, features, label and group."""
     jobs = [(name, g, factory(), train.filter(F.col("group") != F.lit(g)))
@@ -146,7 +162,7 @@ def cross_validate(train: DataFrame, models: dict, folds: list[int],
 
 
 def review_classifier_selection(spark: SparkSession, data_dir: str, k: int = FOLDS,
-                                seed: int = FOLD_SEED, parallelism: int = 8) -> DataFrame:
+                                seed: int = FOLD_SEED, parallelism: int | None = None) -> DataFrame:
     """Compare lr, nb and svm by mean k-fold F1 on FOOD versus the rest,
     refit the best on all training rows and score split test.
 
