@@ -3,9 +3,11 @@ category balance, arrival delays, busiest restaurants, city mix, counts,
 first arrivals and repeatable samples.
 
 Rows that share a sentence_id are copies of one sentence.  Wherever a job
-counts sentences it removes copies with ``dropDuplicates(["sentence_id"])``,
-a partial/final aggregate keyed by the id, so no restaurant or category
-(however large) is ever gathered in one task for it.
+counts sentences it removes copies first -- with ``distinct()`` over the few
+columns it needs (a hash aggregate; copies agree on every column) or with
+``dropDuplicates(["sentence_id"])`` for whole rows -- both partial/final
+aggregates keyed by the id, so no restaurant or category (however large) is
+ever gathered in one task for it.
 """
 
 from __future__ import annotations
@@ -101,7 +103,7 @@ def category_counts_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sentences per split and category; invalid labels as null."""
     norm = normalized_category("category")
     return (read_sentences(spark, data_dir).select("sentence_id", "split", "category")
-            .dropDuplicates(["sentence_id"])
+            .distinct()
             .select("split", F.when(valid_category(norm), norm).alias("category"))
             .groupBy("split", "category").agg(F.count(F.lit(1)).alias("n")))
 
@@ -130,7 +132,7 @@ def late_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     the longest delay in whole seconds (rounded down)."""
     delay = F.unix_micros("received_at") - F.unix_micros("posted_at")
     return (read_sentences(spark, data_dir).select("sentence_id", "posted_at", "received_at")
-            .dropDuplicates(["sentence_id"])
+            .distinct()
             .select(utc_day(F.col("posted_at")).alias("day"), delay.alias("_delay"))
             .groupBy("day").agg(
                 F.count(F.lit(1)).alias("n"),
@@ -161,7 +163,7 @@ def busiest_venues(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     total is a scalar subquery over the per-venue counts.
     """
     counts = (read_sentences(spark, data_dir).select("sentence_id", "venue_id")
-              .dropDuplicates(["sentence_id"])
+              .distinct()
               .groupBy("venue_id").agg(F.count(F.lit(1)).alias("n")))
     total = counts.agg(F.sum("n")).scalar()
     order = [F.desc("n"), F.asc("venue_id")]
@@ -188,8 +190,10 @@ def category_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     the join sees one row per venue and category rather than one per
     sentence, and the dominant restaurant costs nothing extra.
     """
-    per_venue = (valid_sentences(read_sentences(spark, data_dir)).groupBy("venue_id", "category")
-                 .agg(F.count(F.lit(1)).alias("n")))
+    sentences = read_sentences(spark, data_dir).select(
+        "sentence_id", "venue_id", normalized_category("category").alias("category"))
+    per_venue = (sentences.filter(valid_category(F.col("category"))).distinct()
+                 .groupBy("venue_id", "category").agg(F.count(F.lit(1)).alias("n")))
     venues = read_table(spark, data_dir, "venues").select("venue_id", "city")
     by_city = (per_venue.join(broadcast_if_small(venues), "venue_id", "left")
                .groupBy("city", "category").agg(F.sum("n").alias("n")))
