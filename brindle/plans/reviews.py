@@ -253,3 +253,18 @@ def sample_without_replacement(spark: SparkSession, data_dir: str, fraction: flo
     """Every row kept independently with probability fraction, repeatable."""
     return keyed_bernoulli_sample(read_sentences(spark, data_dir), fraction, seed,
                                   key_cols=["sentence_id"])
+
+
+def partition_profile(df: DataFrame, partitions: int, key: str) -> DataFrame:
+    """Rows per partition when ``df`` is hash-partitioned by ``key`` into
+    ``partitions`` parts: (partition, n, n_keys, min_key, max_key).  A part
+    far above the others shows a hot key before it slows a join or window."""
+    return (df.repartition(partitions, key)
+            .groupBy(F.spark_partition_id().alias("partition"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("n_keys"),
+                 F.min(key).alias("min_key"), F.max(key).alias("max_key")))
+
+
+def venue_partition_profile(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """How review sentences spread over partitions keyed by restaurant."""
+    return partition_profile(read_sentences(spark, data_dir), partitions, "venue_id")

@@ -28,3 +28,23 @@ def write_json_lines(df: DataFrame, folder: str) -> None:
 def read_json_lines(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read a JSON Lines folder with a declared schema (no inference pass)."""
     return spark.read.schema(schema).option("mode", "FAILFAST").json(folder)
+
+
+# Options that make delimited text round-trip exactly: white space inside
+# fields is data, null is written as \N and the empty string as "".
+_TSV_OPTIONS = {"sep": "\t", "header": "true", "quote": '"', "escape": '"',
+                "nullValue": "\\N",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                "multiLine": "true"}
+
+
+def write_tsv(df: DataFrame, folder: str) -> None:
+    """Write tab-separated text with a header line; fields holding tabs,
+    quotes or line breaks are quoted."""
+    df.write.mode("errorifexists").options(**_TSV_OPTIONS).csv(folder)
+
+
+def read_tsv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Read tab-separated text with a header line and a declared schema
+    (no inference pass over the data)."""
+    return spark.read.options(**_TSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(folder)

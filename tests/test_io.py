@@ -61,3 +61,27 @@ def test_ingest_splits_valid_and_quarantined_sentences(spark, scratch):
 
     assert {d for d in os.listdir(clean_dir) if d.startswith("split=")} == \
         {"split=train", "split=dev", "split=test"}
+
+
+def test_tsv_round_trip_keeps_tabs_quotes_empty_and_null(spark, scratch):
+    from brindle.sources.files import read_tsv, write_tsv
+
+    # Made-up rows with the characters that delimited text must escape.
+    rows = [(1, "FOOD", "plain"), (2, "PAS", ""), (3, None, None), (4, "MISC", "tab\there"),
+            (5, "FOOD", 'say "hi"'), (6, "PAS ", "two\nlines"), (7, "MISC", "  padded  ")]
+    schema = "sentence_id bigint, category string, descript string"
+    df = spark.createDataFrame(rows, schema)
+    write_tsv(df, f"{scratch}/tsv")
+    back = read_tsv(spark, f"{scratch}/tsv", df.schema)
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_partition_profile_accounts_for_every_row(spark):
+    from brindle.plans.reviews import partition_profile
+
+    rows = [(i % 5 if i % 3 else 0,) for i in range(300)]
+    df = spark.createDataFrame(rows, "k bigint")
+    prof = partition_profile(df, 4, "k").collect()
+    assert sum(r["n"] for r in prof) == 300
+    assert sum(r["n_keys"] for r in prof) == 5
+    assert max(r["n"] for r in prof) >= 100
