@@ -10,15 +10,16 @@ then give each partition's starting offset.  This is the DataFrame form of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brindle.session import ensure_checkpoint_dir
 
 
-def assign_row_ids(df: DataFrame, order_cols: list[str], id_col: str = "row_id") -> DataFrame:
+def assign_row_ids(df: DataFrame, order_cols: list[str | Column], id_col: str = "row_id") -> DataFrame:
     """Add ``id_col``: the number of rows before each row in ``order_cols``
-    order (ties broken arbitrarily; give a unique order for unique ids)."""
+    order (names or sort expressions such as ``F.desc("n")``; ties are broken
+    arbitrarily, so give a unique order for unique ids)."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     ordered = (df.orderBy(*order_cols)

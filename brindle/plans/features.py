@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brindle.functions.text import bag_of_words, bag_of_words_sql, normalized_category_sql
+from brindle.operators.row_ids import assign_row_ids
 from brindle.operators.sampling import fold_of
 from brindle.plans.reviews import BROADCAST_MAX_ROWS, read_sentences, valid_sentences
 from brindle.session import ensure_checkpoint_dir, fresh_dir
@@ -35,13 +36,17 @@ LABEL_CATEGORY = "label_category"
 
 def term_ranking(tokens: DataFrame, tokens_col: str, cap: int = VOCAB_CAP) -> DataFrame:
     """(term, term_index, n): terms by total count descending, then by term
-    (binary, i.e. code-point order), the first ``cap`` of them."""
-    order = [F.desc("n"), F.asc("term")]
+    (binary, i.e. code-point order), the first ``cap`` of them.
+
+    The ranking is a range-partitioned sort with per-partition offsets, so
+    no single task (and not the driver) ever merges per-partition top lists,
+    however many distinct terms the corpus has.
+    """
     counts = (tokens.select(F.explode(tokens_col).alias("term"))
               .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
-    top = counts.orderBy(*order).limit(cap)
-    # At most ``cap`` rows reach this window.
-    return top.withColumn("term_index", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
+    ranked = assign_row_ids(counts, [F.desc("n"), F.asc("term")], "term_index")
+    return (ranked.filter(F.col("term_index") < F.lit(cap))
+            .withColumn("term_index", F.col("term_index").cast("int")))
 
 
 def category_ranking(df: DataFrame, category_col: str) -> DataFrame:
