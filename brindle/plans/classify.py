@@ -16,8 +16,9 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brindle.operators.metrics import classification_metrics, confusion_counts
-from brindle.plans.features import FOLD_SEED, FOLDS, split_sentences, text_features_pipeline, training_folds
+from brindle.operators.metrics import classification_metrics, confusion_counts, per_class_metrics
+from brindle.plans.features import (FOLD_SEED, FOLDS, category_ranking, split_sentences,
+                                    text_features_pipeline, training_folds)
 from brindle.session import fresh_dir
 
 POSITIVE_CATEGORY = "FOOD"
@@ -135,6 +136,40 @@ def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_and_predict(spark, data_dir, "naive_bayes", naive_bayes_estimator())
 
 
+NAIVE_BAYES_CLASS_REPORT_SQL = f"""
+WITH p AS ({NAIVE_BAYES_SQL}),
+c AS (SELECT label, prediction, count(*) AS n FROM p GROUP BY 1, 2),
+a AS (SELECT label AS cls, sum(n) AS actual, sum(CASE WHEN label = prediction THEN n ELSE 0 END) AS tp
+      FROM c GROUP BY 1),
+b AS (SELECT prediction AS cls, sum(n) AS predicted FROM c GROUP BY 1),
+j AS (SELECT coalesce(a.cls, b.cls) AS cls, coalesce(a.actual, 0) AS actual,
+             coalesce(b.predicted, 0) AS predicted, coalesce(a.tp, 0) AS tp
+      FROM a FULL JOIN b ON a.cls = b.cls),
+names AS (SELECT category, CAST(row_number() OVER (ORDER BY count(*) DESC, category) - 1 AS DOUBLE) AS label
+          FROM (SELECT DISTINCT sentence_id, upper(trim(category)) AS category FROM review_sentences
+                WHERE split = 'train' AND upper(trim(category)) IN ('FOOD', 'PAS', 'MISC'))
+          GROUP BY category)
+SELECT n.category, j.cls AS label, CAST(j.actual AS BIGINT) AS actual, CAST(j.predicted AS BIGINT) AS predicted,
+       CAST(j.tp AS BIGINT) AS tp,
+       CASE WHEN j.predicted = 0 THEN 0.0 ELSE j.tp / j.predicted END AS precision,
+       CASE WHEN j.actual = 0 THEN 0.0 ELSE j.tp / j.actual END AS recall,
+       CASE WHEN j.actual + j.predicted = 0 THEN 0.0 ELSE 2.0 * j.tp / (j.actual + j.predicted) END AS f1
+FROM j JOIN names n ON n.label = j.cls
+"""
+
+
+def naive_bayes_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-category precision, recall and F1 of naive Bayes (trained on
+    split train) on the dev sentences, with the counts behind them."""
+    predictions = naive_bayes(spark, data_dir)
+    names = (category_ranking(split_sentences(spark, data_dir, "train"), "category")
+             .select("category", "label"))
+    report = per_class_metrics(confusion_counts(predictions))
+    # One row per category on each side.
+    return (report.join(F.broadcast(names), "label")
+            .select("category", "label", "actual", "predicted", "tp", "precision", "recall", "f1"))
+
+
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression trained on split train, predicting split dev."""
     return _train_and_predict(spark, data_dir, "logistic_regression", logistic_regression_estimator())
