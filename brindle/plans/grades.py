@@ -58,7 +58,7 @@ def sum_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CURRENT_GRADES_SQL = """
-SELECT id, course_id, grade, graded_at, n_records FROM (
+SELECT id, course_id, grade, timezone('UTC', graded_at) AS graded_at, n_records FROM (
   SELECT id, course_id, grade, graded_at,
          count(*) OVER (PARTITION BY id, course_id) AS n_records,
          row_number() OVER (PARTITION BY id, course_id

@@ -79,7 +79,8 @@ def read_clean_sentences(spark: SparkSession, clean_dir: str) -> DataFrame:
 
 REVIEW_SENTENCE_INGEST_SQL = """
 SELECT DISTINCT sentence_id, review_id, venue_id, split, upper(trim(category)) AS category,
-       coalesce(descript, '') AS descript, posted_at, received_at
+       coalesce(descript, '') AS descript,
+       timezone('UTC', posted_at) AS posted_at, timezone('UTC', received_at) AS received_at
 FROM review_sentences WHERE upper(trim(category)) IN ('FOOD', 'PAS', 'MISC')
 """
 
@@ -231,7 +232,9 @@ def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TAKE_FIRST_SQL = """
-SELECT * FROM review_sentences ORDER BY received_at, sentence_id LIMIT 10
+SELECT sentence_id, review_id, venue_id, split, category, descript,
+       timezone('UTC', posted_at) AS posted_at, timezone('UTC', received_at) AS received_at
+FROM review_sentences ORDER BY review_sentences.received_at, sentence_id LIMIT 10
 """
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from brindle.plans import classify, features, grades, reviews, scores, search, text_files, vectors
+from tests.conftest import PROJECT_TABLES
 from tests.helpers import as_multiset
 
 MODULES = [scores, grades, reviews, text_files, search, vectors, features, classify]
@@ -21,6 +22,24 @@ def test_job_equals_its_sql(spark, sf001, duck_sf001, module, job):
     assert got == want
 
 
+@pytest.mark.parametrize("module, job", CASES, ids=[job for _, job in CASES])
+def test_job_equals_its_sql_on_dirty_tables(spark, data_root, module, job):
+    """The same on the small copy with extra nulls, copies and repeated keys."""
+    import os
+
+    import duckdb
+
+    odd = f"{data_root}/odd"
+    if not os.path.isdir(odd):
+        pytest.skip("no dirty copy of the tables")
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in PROJECT_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd}/{t}.parquet')")
+    got = as_multiset(getattr(module, job)(spark, odd).collect())
+    assert got == as_multiset(con.execute(getattr(module, f"{job.upper()}_SQL")).fetchall())
+
+
 def test_grade_extremes_are_sorted(spark, sf001):
     ids = [r["id"] for r in grades.grade_extremes_by_id(spark, sf001).collect()]
     assert ids == sorted(ids)
