@@ -20,6 +20,7 @@ from brindle.operators.metrics import classification_metrics, confusion_counts,
 from brindle.plans.features import (FOLD_SEED, FOLDS, category_ranking, split_sentences,
                                     text_features_pipeline, training_folds)
 from brindle.session import fresh_dir
+from brindle.sources.files import materialize
 
 POSITIVE_CATEGORY = "FOOD"
 
@@ -52,12 +53,6 @@ MODELS = {"lr": logistic_regression_estimator, "nb": naive_bayes_estimator,
 # iteration, so many concurrent fits keep the executors busy.
 MAX_CONCURRENT_FITS = 32
 
-# Rows per partition of a table that model fits scan: big enough that a
-# solver iteration is not dominated by per-task overhead, small enough to
-# spread a large training set over the cluster.
-ROWS_PER_PARTITION = 250_000
-
-
 def fit_concurrently(jobs: list[tuple[Estimator, DataFrame]],
                      parallelism: int | None = None) -> list[Model]:
     """Fit each (estimator, data) pair, up to ``parallelism`` at once
@@ -67,23 +62,15 @@ def fit_concurrently(jobs: list[tuple[Estimator, DataFrame]],
         return list(pool.map(lambda job: job[0].fit(job[1]), jobs))
 
 
-def materialize(df: DataFrame, folder: str, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Write ``df`` to ``folder`` and read it back: a short lineage for data
-    that many fits scan repeatedly.  The read-back table is coalesced to about
-    ``rows_per_partition`` rows per partition (never split further)."""
-    df.write.mode("errorifexists").parquet(folder)
-    back = df.sparkSession.read.parquet(folder)
-    wanted = max(1, -(-back.count() // rows_per_partition))
-    return back.coalesce(wanted) if wanted < back.rdd.getNumPartitions() else back
-
-
 def _train_and_predict(spark: SparkSession, data_dir: str, name: str, estimator: Estimator,
                        positive_category: str | None = None) -> DataFrame:
     run = fresh_dir(spark, name)
-    feature_model = text_features_pipeline(positive_category=positive_category).fit(
-        split_sentences(spark, data_dir, "train"))
-    train = materialize(feature_model.transform(split_sentences(spark, data_dir, "train")),
-                        f"{run}/train_features")
+    train_text = materialize(split_sentences(spark, data_dir, "train"), f"{run}/train_text")
+    feature_model = text_features_pipeline(positive_category=positive_category).fit(train_text)
+    train = feature_model.transform(train_text)
+    if not isinstance(estimator, NaiveBayes):
+        # Iterative solvers scan the training set once per iteration.
+        train = materialize(train, f"{run}/train_features")
     model = estimator.fit(train)
     fitted = PipelineModel(stages=[feature_model, model])
     fitted.save(f"{run}/model")
@@ -205,7 +192,7 @@ def review_classifier_selection(spark: SparkSession, data_dir: str, k: int = FOL
     folder; returns (model, mean_cv_f1, chosen, test_f1).
     """
     run = fresh_dir(spark, "review_classifier_selection")
-    train_text = split_sentences(spark, data_dir, "train")
+    train_text = materialize(split_sentences(spark, data_dir, "train"), f"{run}/train_text")
     feature_model = text_features_pipeline(positive_category=POSITIVE_CATEGORY).fit(train_text)
     train = materialize(training_folds(feature_model.transform(train_text), k, seed),
                         f"{run}/train_features")

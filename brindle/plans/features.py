@@ -26,6 +26,7 @@ from brindle.operators.row_ids import assign_row_ids
 from brindle.operators.sampling import fold_of
 from brindle.plans.reviews import BROADCAST_MAX_ROWS, read_sentences, valid_sentences
 from brindle.session import ensure_checkpoint_dir, fresh_dir
+from brindle.sources.files import materialize
 
 VOCAB_CAP = 262_144
 FOLDS = 5
@@ -34,17 +35,33 @@ TOKENS = "tokens"
 LABEL_CATEGORY = "label_category"
 
 
+# Largest number of distinct terms ranked by a single top-k merge; beyond it
+# the ranking is a distributed sort with per-partition offsets.
+SINGLE_MERGE_MAX_TERMS = 1_000_000
+
+
 def term_ranking(tokens: DataFrame, tokens_col: str, cap: int = VOCAB_CAP) -> DataFrame:
     """(term, term_index, n): terms by total count descending, then by term
     (binary, i.e. code-point order), the first ``cap`` of them.
 
-    The ranking is a range-partitioned sort with per-partition offsets, so
-    no single task (and not the driver) ever merges per-partition top lists,
-    however many distinct terms the corpus has.
+    Term counts are written once to the shared folder.  Up to
+    ``SINGLE_MERGE_MAX_TERMS`` distinct terms, the top ``cap`` come from one
+    per-partition top-k merge (its input is bounded by that count); above it,
+    from a range-partitioned sort with per-partition offsets, so no single
+    task or the driver ever merges an unbounded list.
     """
-    counts = (tokens.select(F.explode(tokens_col).alias("term"))
-              .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
-    ranked = assign_row_ids(counts, [F.desc("n"), F.asc("term")], "term_index")
+    spark = tokens.sparkSession
+    counts = materialize(
+        tokens.select(F.explode(tokens_col).alias("term"))
+        .groupBy("term").agg(F.count(F.lit(1)).alias("n")),
+        fresh_dir(spark, "term_counts"))
+    order = [F.desc("n"), F.asc("term")]
+    if counts.count() <= SINGLE_MERGE_MAX_TERMS:
+        top = counts.orderBy(*order).limit(cap)
+        # At most ``cap`` rows reach this window.
+        return top.withColumn("term_index",
+                              (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
+    ranked = assign_row_ids(counts, order, "term_index")
     return (ranked.filter(F.col("term_index") < F.lit(cap))
             .withColumn("term_index", F.col("term_index").cast("int")))
 
