@@ -134,3 +134,32 @@ def test_stacked_classifier_on_review_sentences_beats_majority(spark, sf001):
     majority_f1 = top * (2 * top / (1 + top))
     assert f1 > majority_f1
     assert predictions.count() == test.count()
+
+
+def test_a_folds_own_votes_ignore_its_labels(spark):
+    """Votes on fold 0 come from models that never saw fold 0, so relabelling
+    fold 0 leaves them unchanged."""
+    data = corpus(spark, 150)
+    feats = text_features_pipeline().fit(data).transform(data).withColumn("group", fold_of("id", 5, 1))
+    flipped = feats.withColumn("label", F.when(F.col("group") == 0, (F.col("label") + 1) % 3)
+                               .otherwise(F.col("label")))
+    votes = []
+    for table in (feats, flipped):
+        train = with_class_targets(table, 3)
+        folds = check_fold_coverage(train, 3)
+        oof = out_of_fold_votes(train, 3, folds).filter(F.col("group") == 0)
+        votes.append(sorted(oof.select("id", *[f"{m}_pred_{c}" for m in ("nb", "svm")
+                                                   for c in range(3)]).collect()))
+    assert votes[0] == votes[1]
+
+
+def test_joint_codes_stay_in_the_jvm(spark):
+    from brindle.plans.stacking import joint_codes
+    from tests.helpers import plan_text
+
+    votes = spark.createDataFrame([(0.0, 0.0), (0.0, 1.0), (1.0, 0.0), (1.0, 1.0)],
+                                  "nb_pred_0 double, svm_pred_0 double")
+    out = joint_codes(1).transform(votes)
+    assert [r["joint_pred_0"] for r in out.collect()] == [0.0, 1.0, 2.0, 3.0]
+    plan = plan_text(out)
+    assert "Python" not in plan and "ArrowEval" not in plan
