@@ -37,6 +37,15 @@ def read_daily_category_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(spark, out_dir, ["day", "category"], "day date, category string, n bigint")
 
 
+STREAMING_DAILY_CATEGORY_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', posted_at) AS DATE) AS day, upper(trim(category)) AS category,
+       count(*) AS n
+FROM (SELECT DISTINCT sentence_id, posted_at, category FROM review_sentences)
+WHERE upper(trim(category)) IN ('FOOD', 'PAS', 'MISC')
+GROUP BY 1, 2
+"""
+
+
 def streaming_daily_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_dir(spark, "streaming_daily_category_counts")
     stream = table_stream(spark, data_dir, "review_sentences", file_glob="review_sentences.parquet")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brindle.functions.text import words
+from brindle.plans.text_files import WORD_COUNT_REPORT_SQL
 from brindle.session import fresh_dir
 from brindle.streaming.common import append_with_batch_id, latest_per_key, run_to_end, table_stream
 
@@ -29,6 +30,10 @@ def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(spark, out_dir, ["word"], "word string, n bigint")
 
 
+# After the whole table has streamed in, the totals equal the batch counts.
+STREAMING_WORD_COUNT_SQL = WORD_COUNT_REPORT_SQL
+
+
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``text_lines`` of ``data_dir`` to the end and return the totals."""
     run = fresh_dir(spark, "streaming_word_count")
