@@ -104,3 +104,24 @@ def test_review_scoring_writes_each_prediction_once(spark, scratch):
     assert sorted(got.select("id", "final_prediction").collect()) == sorted(batch.collect())
     aside = spark.read.parquet(f"{scratch}/aside").select("sentence_id").collect()
     assert [r[0] for r in aside] == [9999]
+
+
+def test_totals_of_a_stream_that_never_ran_are_empty(spark, scratch):
+    assert read_word_counts(spark, f"{scratch}/never-written").count() == 0
+    assert read_daily_category_counts(spark, f"{scratch}/never-written").count() == 0
+
+
+def test_bounded_dedupe_horizon_counts_copies_once(spark, scratch):
+    d = dt.datetime(2024, 2, 1, 8)
+    rows = [_sentence(1, d, d), _sentence(1, d, d), _sentence(2, d, d, "misc"),
+            _sentence(3, d, d + dt.timedelta(hours=1))]
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    schema = SCHEMAS["review_sentences"]
+    _drop_file(spark, rows[:2], schema, src)
+    run_to_end(start_daily_category_counts(table_stream(spark, src, "review_sentences"), out, ckpt,
+                                           dedupe_horizon="1 day"))
+    _drop_file(spark, rows[1:], schema, src)
+    run_to_end(start_daily_category_counts(table_stream(spark, src, "review_sentences"), out, ckpt,
+                                           dedupe_horizon="1 day"))
+    got = {(r["day"], r["category"]): r["n"] for r in read_daily_category_counts(spark, out).collect()}
+    assert got == {(dt.date(2024, 2, 1), "FOOD"): 2, (dt.date(2024, 2, 1), "MISC"): 1}
