@@ -163,3 +163,43 @@ def test_joint_codes_stay_in_the_jvm(spark):
     assert [r["joint_pred_0"] for r in out.collect()] == [0.0, 1.0, 2.0, 3.0]
     plan = plan_text(out)
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_folds_of_training_sentences(spark, sf001):
+    import math
+
+    from brindle.plans.features import assign_folds
+
+    folds = assign_folds(spark, sf001)
+    n = folds.count()
+    assert n == folds.select("id").distinct().count()
+    sizes = dict(folds.groupBy("group").count().collect())
+    assert sorted(sizes) == [0, 1, 2, 3, 4]
+    bound = 5 * math.sqrt(n * 0.2 * 0.8)
+    assert all(abs(s - n / 5) <= bound for s in sizes.values())
+    assert sorted(folds.collect()) == sorted(assign_folds(spark, sf001).collect())
+
+
+def test_selection_reports_three_models_and_refits_one(spark, sf001):
+    from brindle.plans.classify import review_classifier_selection
+
+    rows = {r["model"]: r for r in review_classifier_selection(spark, sf001).collect()}
+    assert set(rows) == {"lr", "nb", "svm"}
+    chosen = [m for m, r in rows.items() if r["chosen"]]
+    assert len(chosen) == 1
+    best = max(rows.values(), key=lambda r: (r["mean_cv_f1"], -ord(r["model"][0])))
+    assert chosen[0] == best["model"]
+    for m, r in rows.items():
+        assert 0.0 <= r["mean_cv_f1"] <= 1.0
+        assert (r["test_f1"] is not None) == (m == chosen[0])
+    assert 0.0 <= rows[chosen[0]]["test_f1"] <= 1.0
+
+
+def test_linear_svm_beats_the_majority_target(spark, sf001):
+    from brindle.plans.classify import linear_svm
+
+    predictions = linear_svm(spark, sf001)
+    f1 = classification_metrics(confusion_counts(predictions)).first()["f1"]
+    counts = [r["count"] for r in predictions.groupBy("label").count().collect()]
+    top = max(counts) / sum(counts)
+    assert f1 > top * (2 * top / (1 + top))

@@ -70,3 +70,23 @@ def test_row_ids_follow_the_order_whatever_the_partitioning(spark, parts):
     expected = {key: i for i, key in enumerate(sorted(rows))}
     assert {(r["file"], r["line_no"]): r["row_id"] for r in got} == expected
     assert sorted(r["row_id"] for r in got) == list(range(len(rows)))
+
+
+def test_review_samples_keep_size_and_shares(spark, sf001):
+    from brindle.plans.reviews import read_sentences
+    from brindle.plans.reviews import sample_with_replacement as poisson_job
+    from brindle.plans.reviews import sample_without_replacement as bernoulli_job
+
+    raw = read_sentences(spark, sf001)
+    n = raw.count()
+    shares = {r["split"]: r["count"] / n for r in raw.groupBy("split").count().collect()}
+    drawn = poisson_job(spark, sf001, fraction=2.0, seed=11)
+    m = drawn.count()
+    assert abs(m - 2 * n) <= 5 * math.sqrt(2 * n)
+    for split, cnt in drawn.groupBy("split").count().collect():
+        p = shares[split]
+        assert abs(cnt / m - p) <= 5 * math.sqrt(p * (1 - p) / (2 * n)) + 0.01
+    assert sorted(drawn.collect()) == sorted(poisson_job(spark, sf001, fraction=2.0, seed=11).collect())
+    kept = bernoulli_job(spark, sf001, fraction=0.1, seed=11).count()
+    assert abs(kept - 0.1 * n) <= 5 * math.sqrt(0.1 * 0.9 * n)
+    assert bernoulli_job(spark, sf001, fraction=2.0, seed=11).count() == n
