@@ -123,6 +123,15 @@ def test_stack_scores_equal_votes_equally_and_beat_majority(spark, scratch):
     assert votes.count() == scored.count()
     oof = models.out_of_fold
     assert oof.count() == oof.select("id").distinct().count() == data.filter("split = 'train'").count()
+    # The meta prediction depends only on the nine votes.
+    vote_cols = [f"{m}_pred_{c}" for m in ("nb", "svm", "joint") for c in range(3)]
+    meta = models.meta_model.transform(models.encoder.transform(oof))
+    per_votes = meta.groupBy(*vote_cols).agg(F.countDistinct("final_prediction").alias("k"))
+    assert per_votes.agg(F.max("k")).first()[0] == 1
+    # Scoring the same rows twice gives the same predictions.
+    again = models.scorer.transform(data.filter("split = 'test'"))
+    assert sorted(scored.select("id", "final_prediction").collect()) == \
+        sorted(again.select("id", "final_prediction").collect())
 
 
 def test_stacked_classifier_on_review_sentences_beats_majority(spark, sf001):
