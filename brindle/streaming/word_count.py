@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brindle.functions.text import words
-from brindle.plans.text_files import WORD_COUNT_REPORT_SQL
+from brindle.plans import text_files
 from brindle.session import fresh_dir
 from brindle.streaming.common import append_with_batch_id, latest_per_key, run_to_end, table_stream
 
@@ -31,7 +31,7 @@ def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 # After the whole table has streamed in, the totals equal the batch counts.
-STREAMING_WORD_COUNT_SQL = WORD_COUNT_REPORT_SQL
+STREAMING_WORD_COUNT_SQL = text_files.WORD_COUNT_REPORT_SQL
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
