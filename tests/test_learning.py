@@ -212,3 +212,30 @@ def test_linear_svm_beats_the_majority_target(spark, sf001):
     counts = [r["count"] for r in predictions.groupBy("label").count().collect()]
     top = max(counts) / sum(counts)
     assert f1 > top * (2 * top / (1 + top))
+
+
+def test_base_features_equal_the_count_triples_and_labels(spark, sf001):
+    from brindle.plans.features import base_features, count_vectors, index_labels
+
+    feats = base_features(spark, sf001).collect()
+    from_vectors = {(r["id"], int(i), int(v)) for r in feats
+                    for i, v in zip(r["features"].indices, r["features"].values)}
+    triples = {(r["sentence_id"], r["term_index"], r["n"]) for r in count_vectors(spark, sf001).collect()}
+    assert from_vectors == triples
+    label_of = {r["category"]: r["label"] for r in index_labels(spark, sf001).collect()}
+    truth = {r["sentence_id"]: label_of[r["category"]]
+             for r in split_sentences(spark, sf001).select("sentence_id", "category").collect()}
+    assert {r["id"]: r["label"] for r in feats} == truth
+
+
+def test_logistic_regression_is_repeatable_and_beats_majority(spark, sf001):
+    from brindle.plans.classify import logistic_regression
+
+    first = sorted(logistic_regression(spark, sf001).collect())
+    second = sorted(logistic_regression(spark, sf001).collect())
+    assert first == second
+    df = spark.createDataFrame(first)
+    f1 = classification_metrics(confusion_counts(df)).first()["f1"]
+    counts = [r["count"] for r in df.groupBy("label").count().collect()]
+    top = max(counts) / sum(counts)
+    assert f1 > top * (2 * top / (1 + top))
