@@ -36,6 +36,7 @@ def bag_of_words_sql(col: str) -> str:
 
 
 def bag_of_words(col: str) -> Column:
+    """Column form of ``bag_of_words_sql``."""
     return F.expr(bag_of_words_sql(col))
 
 
@@ -45,6 +46,7 @@ def normalized_category_sql(col: str) -> str:
 
 
 def normalized_category(col: str) -> Column:
+    """Column form of ``normalized_category_sql``."""
     return F.expr(normalized_category_sql(col))
 
 

@@ -43,6 +43,7 @@ def passing_even_course_grades(grades: DataFrame) -> DataFrame:
 
 
 def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade rows passing ``passing_even_course_grades``, repeats kept."""
     return passing_even_course_grades(_grades(spark, data_dir))
 
 

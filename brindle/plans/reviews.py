@@ -28,6 +28,7 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def read_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw review sentences with their declared schema."""
     return read_table(spark, data_dir, "review_sentences")
 
 
@@ -45,6 +46,7 @@ def valid_sentences(raw: DataFrame) -> DataFrame:
 
 
 def invalid_reason(raw_category: Column) -> Column:
+    """Why a row is quarantined (null for a valid category)."""
     norm = normalized_category("category")
     return (F.when(raw_category.isNull(), F.lit("null category"))
             .when(~valid_category(norm), F.concat(F.lit("unknown category: "), raw_category)))

@@ -72,6 +72,7 @@ def top_scores_by_name(scores: DataFrame, k: int = 2) -> DataFrame:
 
 
 def top_two_scores_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two largest non-null scores of each name, descending."""
     return top_scores_by_name(_scores(spark, data_dir), 2)
 
 

@@ -34,6 +34,7 @@ def start_daily_category_counts(sentences: DataFrame, out_dir: str, checkpoint_d
 
 
 def read_daily_category_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current totals written by ``start_daily_category_counts``."""
     return latest_per_key(spark, out_dir, ["day", "category"], "day date, category string, n bigint")
 
 
@@ -47,6 +48,7 @@ GROUP BY 1, 2
 
 
 def streaming_daily_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ``review_sentences`` of ``data_dir`` to the end; return the totals."""
     run = fresh_dir(spark, "streaming_daily_category_counts")
     stream = table_stream(spark, data_dir, "review_sentences", file_glob="review_sentences.parquet")
     run_to_end(start_daily_category_counts(stream, f"{run}/counts", f"{run}/checkpoint"))
@@ -76,6 +78,7 @@ def start_watermarked_category_counts(sentences: DataFrame, out_dir: str, checkp
 
 def streaming_watermarked_category_counts(spark: SparkSession, data_dir: str,
                                           allowance: str = LATENESS_ALLOWANCE) -> DataFrame:
+    """Stream ``review_sentences`` of ``data_dir``; return the closed days."""
     run = fresh_dir(spark, "streaming_watermarked_category_counts")
     stream = table_stream(spark, data_dir, "review_sentences", file_glob="review_sentences.parquet")
     run_to_end(start_watermarked_category_counts(stream, f"{run}/counts", f"{run}/checkpoint",
