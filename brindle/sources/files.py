@@ -63,5 +63,5 @@ def materialize(df: DataFrame, folder: str, rows_per_partition: int = ROWS_PER_P
     about ``rows_per_partition`` rows per partition (never split further)."""
     df.write.mode("errorifexists").parquet(folder)
     back = df.sparkSession.read.parquet(folder)
-    wanted = max(1, -(-back.count() // rows_per_partition))
-    return back.coalesce(wanted) if wanted < back.rdd.getNumPartitions() else back
+    # coalesce never raises the partition count, so a large table keeps its split.
+    return back.coalesce(max(1, -(-back.count() // rows_per_partition)))
