@@ -25,7 +25,7 @@ from brindle.functions.text import bag_of_words, bag_of_words_sql, normalized_ca
 from brindle.operators.row_ids import assign_row_ids
 from brindle.operators.sampling import fold_of
 from brindle.plans.reviews import BROADCAST_MAX_ROWS, read_sentences, valid_sentences
-from brindle.session import ensure_checkpoint_dir, fresh_dir
+from brindle.session import fresh_dir
 from brindle.sources.files import materialize
 
 VOCAB_CAP = 262_144
@@ -206,8 +206,8 @@ def count_vectors(spark: SparkSession, data_dir: str, cap: int = VOCAB_CAP) -> D
     term in it.  The vocabulary is broadcast when its row count allows
     (it never exceeds ``cap`` rows); each sentence's tokens are counted with a
     map-side combined aggregate."""
-    ensure_checkpoint_dir(spark)
-    vocab = fit_vocabulary(spark, data_dir, cap).select("term", "term_index").checkpoint(eager=True)
+    # The ranking reads a written term-count table, so using it twice is cheap.
+    vocab = fit_vocabulary(spark, data_dir, cap).select("term", "term_index")
     side = F.broadcast(vocab) if vocab.count() <= BROADCAST_MAX_ROWS else vocab
     tokens = (split_sentences(spark, data_dir)
               .select("sentence_id", F.explode(bag_of_words("descript")).alias("term")))
