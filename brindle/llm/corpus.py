@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +31,20 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with its texts compressed, for steps that move whole texts."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [None if t is None else zstandard.compress(t.encode(), 1) for t in batch["text"].to_pylist()]
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, "text", pa.array(texts, pa.binary()))
+
+    kinds = [f"`{f.name}` {'binary' if f.name == 'text' else f.dataType.simpleString()}" for f in docs.schema]
+    return docs.mapInArrow(pack, ", ".join(kinds))
+
+
+def unpacked(blob: bytes | None) -> str | None:
+    """A text of ``packed_texts``."""
+    return None if blob is None else zstandard.decompress(blob).decode()

@@ -36,6 +36,7 @@ BANDS, BAND_REGISTERS = 40, 5
 # Register estimates of a pair at the threshold stay above this with 3.5 standard deviations.
 LIKELY_SIMILARITY = 0.665
 BLOCK = 1000
+CELL_SETS = 50_000  # sets in the cells of one task, if all buckets stayed open
 
 _RANDOM = np.random.default_rng(7)
 _XOR = _RANDOM.integers(0, 2**32, REGISTERS, dtype=np.uint32)
@@ -143,38 +144,43 @@ def _confirmed(pairs: DataFrame, members: DataFrame) -> DataFrame:
             .where(100 * shared >= MIN_SIMILARITY * (F.size("sa") + F.size("sb") - shared)).select("a", "b"))
 
 
-def _across_components(rows: DataFrame) -> DataFrame:
+def _across_components(rows: DataFrame, tasks: int) -> DataFrame:
     """Likely pairs of one bucket, but of different components.
 
     ``rows`` holds bucket, band, size, set_id, component, n_shingles and
-    registers.  Large buckets are cut into blocks, and each task compares two
-    of them.  A pair counts in the first band that it shares."""
+    registers.  Large buckets are cut into blocks, and a cell compares two of
+    them; ``tasks`` groups of cells are worked on.  A pair counts in the first band that it shares."""
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
     cells = (rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("other", "size"))
 
+    cells = cells.withColumn("cell", F.xxhash64("bucket", "i", "j")).withColumn("task", F.pmod("cell", F.lit(tasks)))
+
     def compare(table: pa.Table) -> pa.Table:
-        x = {c: table[c].to_numpy() for c in ("set_id", "component", "n_shingles", "own")}
-        regs, band = _matrix(table["registers"]), table["band"][0].as_py()
-        i, j = table["i"][0].as_py(), table["j"][0].as_py()
-        found = []
+        table = table.take(pa.array(np.argsort(table["cell"].to_numpy(), kind="stable")))
+        x = {c: table[c].to_numpy() for c in ("set_id", "component", "n_shingles", "own", "band", "i", "j")}
+        regs, cell = _matrix(table["registers"]), table["cell"].to_numpy()
+        cuts = np.append(np.flatnonzero(np.diff(cell, prepend=cell[0] + 1)), len(cell))
+        found = [pairs for lo, hi in zip(cuts, cuts[1:]) for pairs in across({c: v[lo:hi] for c, v in x.items()}, regs[lo:hi])]
+        pairs = np.unique(np.concatenate([np.empty((0, 2), np.int64), *found]), axis=0)
+        return pa.table({"a": pa.array(pairs[:, 0], pa.int64()), "b": pa.array(pairs[:, 1], pa.int64())})
+
+    def across(x: dict[str, np.ndarray], regs: np.ndarray) -> Iterator[np.ndarray]:
         values, counts = np.unique(x["component"], return_counts=True)
         rest = x["component"] != values[counts.argmax()]
         for k in np.flatnonzero(rest):
             # Pairs of two rows outside the largest component come up twice; one is left out.
             fit = (x["component"] != x["component"][k]) & (~rest | (x["set_id"] > x["set_id"][k]))
-            if i != j:
+            if x["i"][0] != x["j"][0]:
                 fit &= x["own"] != x["own"][k]
             with_k = np.flatnonzero(fit)
             with_k = with_k[likely(regs[with_k], regs[k], x["n_shingles"][with_k], x["n_shingles"][k])]
             same = (regs[with_k] == regs[k])[:, :BANDS * BAND_REGISTERS].reshape(-1, BANDS, BAND_REGISTERS).all(-1)
-            with_k = with_k[same.argmax(-1) == band]
-            found.append(np.column_stack([np.full(len(with_k), x["set_id"][k]), x["set_id"][with_k]]))
-        pairs = np.concatenate([np.empty((0, 2), np.int64), *found])
-        return pa.table({"a": pa.array(pairs[:, 0], pa.int64()), "b": pa.array(pairs[:, 1], pa.int64())})
+            with_k = with_k[same.argmax(-1) == x["band"][0]]
+            yield np.column_stack([np.full(len(with_k), x["set_id"][k]), x["set_id"][with_k]])
 
-    return cells.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
+    return cells.drop("bucket").groupBy("task").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -209,7 +215,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
     rest = (placed.join(open_buckets.select("bucket"), "bucket").join(sets.select("set_id", "n_shingles", "registers"), "set_id")
             .select("bucket", "band", "size", "set_id", "component", "n_shingles", "registers"))
-    more = saved(_confirmed(_across_components(rest).distinct(), members), "near_duplicates")
+    more = saved(_confirmed(_across_components(rest, -(-shared.count() // CELL_SETS) or 1).distinct(), members), "near_duplicates")
 
     parts = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
     named = sets.select("set_id", "digest", "n_shingles", "first_id").join(parts, "set_id", "left")
