@@ -31,8 +31,8 @@ def bag_of_words_sql(col: str) -> str:
     stage and in ordinary queries alike.
     """
     text = f"coalesce({col}, '')"
-    return (f"CASE WHEN {text} RLIKE '^\\\\s+$' THEN CAST(array() AS array<string>) "
-            f"ELSE split(regexp_replace(lower({text}), '\\\\s+$', ''), '\\\\s', -1) END")
+    return (f"CASE WHEN {text} RLIKE '^\\\\s+\\\\z' THEN CAST(array() AS array<string>) "
+            f"ELSE split(regexp_replace(lower({text}), '\\\\s+\\\\z', ''), '\\\\s', -1) END")
 
 
 def bag_of_words(col: str) -> Column:

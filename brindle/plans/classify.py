@@ -9,7 +9,7 @@ then scores all held-out predictions with one confusion-table aggregate.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
@@ -32,11 +32,13 @@ def naive_bayes_estimator(label_col: str = "label", prediction_col: str = "predi
 
 
 def logistic_regression_estimator(label_col: str = "label", prediction_col: str = "prediction",
-                                  features_col: str = "features") -> LogisticRegression:
-    """Multinomial logistic regression, L2 weight 1, at most 20 iterations."""
+                                  features_col: str = "features",
+                                  family: str = "multinomial") -> LogisticRegression:
+    """Logistic regression, L2 weight 1, at most 20 iterations.  For a label
+    with two values, ``family="auto"`` penalises one set of coefficients."""
     return LogisticRegression(featuresCol=features_col, labelCol=label_col,
                               predictionCol=prediction_col, maxIter=20, regParam=1.0,
-                              elasticNetParam=0.0, family="multinomial")
+                              elasticNetParam=0.0, family=family)
 
 
 def linear_svm_estimator(label_col: str = "label", prediction_col: str = "prediction") -> LinearSVC:
@@ -45,7 +47,7 @@ def linear_svm_estimator(label_col: str = "label", prediction_col: str = "predic
                      maxIter=100, regParam=0.0)
 
 
-MODELS = {"lr": logistic_regression_estimator, "nb": naive_bayes_estimator,
+MODELS = {"lr": partial(logistic_regression_estimator, family="auto"), "nb": naive_bayes_estimator,
           "svm": linear_svm_estimator}
 
 

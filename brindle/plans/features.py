@@ -35,20 +35,13 @@ TOKENS = "tokens"
 LABEL_CATEGORY = "label_category"
 
 
-# Largest number of distinct terms ranked by a single top-k merge; beyond it
-# the ranking is a distributed sort with per-partition offsets.
-SINGLE_MERGE_MAX_TERMS = 1_000_000
-
-
 def term_ranking(tokens: DataFrame, tokens_col: str, cap: int = VOCAB_CAP) -> DataFrame:
     """(term, term_index, n): terms by total count descending, then by term
     (binary, i.e. code-point order), the first ``cap`` of them.
 
-    Term counts are written once to the shared folder.  Up to
-    ``SINGLE_MERGE_MAX_TERMS`` distinct terms, the top ``cap`` come from one
-    per-partition top-k merge (its input is bounded by that count); above it,
-    from a range-partitioned sort with per-partition offsets, so no single
-    task or the driver ever merges an unbounded list.
+    Term counts are written once to the shared folder and ranked by a
+    range-partitioned sort with per-partition offsets, so no single task or
+    the driver ever merges an unbounded list.
     """
     spark = tokens.sparkSession
     counts = materialize(
@@ -56,11 +49,6 @@ def term_ranking(tokens: DataFrame, tokens_col: str, cap: int = VOCAB_CAP) -> Da
         .groupBy("term").agg(F.count(F.lit(1)).alias("n")),
         fresh_dir(spark, "term_counts"))
     order = [F.desc("n"), F.asc("term")]
-    if counts.count() <= SINGLE_MERGE_MAX_TERMS:
-        top = counts.orderBy(*order).limit(cap)
-        # At most ``cap`` rows reach this window.
-        return top.withColumn("term_index",
-                              (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
     ranked = assign_row_ids(counts, order, "term_index")
     return (ranked.filter(F.col("term_index") < F.lit(cap))
             .withColumn("term_index", F.col("term_index").cast("int")))
@@ -133,7 +121,7 @@ def text_features_pipeline(text_col: str = "descript", category_col: str = "cate
         label = RankedLabels(inputCol=LABEL_CATEGORY, outputCol="label")
     else:
         label = SQLTransformer(statement=(
-            f"SELECT *, CASE WHEN {LABEL_CATEGORY} = '{positive_category}' THEN 1.0 ELSE 0.0 END "
+            f"SELECT *, CASE WHEN {LABEL_CATEGORY} = '{positive_category}' THEN 1.0D ELSE 0.0D END "
             f"AS label FROM __THIS__"))
     keep = "".join(f", {c}" for c in keep_cols)
     select = SQLTransformer(statement=f"SELECT {id_col} AS id, features, label{keep} FROM __THIS__")
@@ -150,8 +138,9 @@ def class_labels(feature_model: PipelineModel) -> list[str]:
 
 def split_sentences(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
     """Valid sentences, each once, of one split (all splits for None)."""
-    valid = valid_sentences(read_sentences(spark, data_dir))
-    return valid if split is None else valid.filter(F.col("split") == F.lit(split))
+    sentences = read_sentences(spark, data_dir)
+    # Copies of a sentence agree in its split, so the scan can drop the others first.
+    return valid_sentences(sentences if split is None else sentences.filter(F.col("split") == F.lit(split)))
 
 
 _VALID_SQL = """

@@ -162,7 +162,7 @@ FROM r LEFT JOIN venues v USING (venue_id) CROSS JOIN t WHERE r.rank <= 10
 def busiest_venues(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k restaurants with the most distinct sentences, with their share.
 
-    Only the k winners meet the venue table, as a broadcast of k rows; the
+    Only the k winners meet the venue table; the
     total is a scalar subquery over the per-venue counts.
     """
     counts = (read_sentences(spark, data_dir).select("sentence_id", "venue_id")
@@ -173,7 +173,7 @@ def busiest_venues(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     top = (counts.orderBy(*order).limit(k)
            .withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")))
     venues = read_table(spark, data_dir, "venues").select("venue_id", "venue_name", "city")
-    return (venues.join(F.broadcast(top), "venue_id", "right")
+    return (top.join(venues, "venue_id", "left")
             .select("rank", "venue_id", "venue_name", "city", "n",
                     (F.col("n") / total).alias("share")))
 

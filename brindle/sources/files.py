@@ -50,18 +50,9 @@ def read_tsv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
     return spark.read.options(**_TSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(folder)
 
 
-# Rows per partition of a table that is read back for repeated scans (model
-# fits, rankings): big enough that per-task overhead does not dominate, small
-# enough to spread a large table over the cluster.
-ROWS_PER_PARTITION = 250_000
-
-
-def materialize(df: DataFrame, folder: str, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+def materialize(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to ``folder`` (a fresh folder under the shared root) and
     read it back: later passes start from the written table instead of
-    recomputing, and the lineage is cut.  The table read back is coalesced to
-    about ``rows_per_partition`` rows per partition (never split further)."""
+    recomputing, and the lineage is cut."""
     df.write.mode("errorifexists").parquet(folder)
-    back = df.sparkSession.read.parquet(folder)
-    # coalesce never raises the partition count, so a large table keeps its split.
-    return back.coalesce(max(1, -(-back.count() // rows_per_partition)))
+    return df.sparkSession.read.parquet(folder)

@@ -10,7 +10,7 @@ from brindle.functions.text import normalized_category, valid_category
 from brindle.plans.reviews import utc_day
 from brindle.session import fresh_dir
 from brindle.streaming.common import (append_with_batch_id, latest_per_key, one_per_sentence,
-                                      run_to_end, table_stream)
+                                      run_to_end, stored_table_stream)
 
 
 def _valid(stream: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ GROUP BY 1, 2
 def streaming_daily_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``review_sentences`` of ``data_dir`` to the end; return the totals."""
     run = fresh_dir(spark, "streaming_daily_category_counts")
-    stream = table_stream(spark, data_dir, "review_sentences", file_glob="review_sentences.parquet")
+    stream = stored_table_stream(spark, data_dir, "review_sentences")
     run_to_end(start_daily_category_counts(stream, f"{run}/counts", f"{run}/checkpoint"))
     return read_daily_category_counts(spark, f"{run}/counts")
 
@@ -80,7 +80,7 @@ def streaming_watermarked_category_counts(spark: SparkSession, data_dir: str,
                                           allowance: str = LATENESS_ALLOWANCE) -> DataFrame:
     """Stream ``review_sentences`` of ``data_dir``; return the closed days."""
     run = fresh_dir(spark, "streaming_watermarked_category_counts")
-    stream = table_stream(spark, data_dir, "review_sentences", file_glob="review_sentences.parquet")
+    stream = stored_table_stream(spark, data_dir, "review_sentences")
     run_to_end(start_watermarked_category_counts(stream, f"{run}/counts", f"{run}/checkpoint",
                                                  allowance))
     return spark.read.schema("day date, category string, n bigint").parquet(f"{run}/counts")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brindle.functions.text import words
 from brindle.plans import text_files
 from brindle.session import fresh_dir
-from brindle.streaming.common import append_with_batch_id, latest_per_key, run_to_end, table_stream
+from brindle.streaming.common import append_with_batch_id, latest_per_key, run_to_end, stored_table_stream
 
 
 def start_word_count(lines: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -37,6 +37,6 @@ STREAMING_WORD_COUNT_SQL = text_files.WORD_COUNT_REPORT_SQL
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``text_lines`` of ``data_dir`` to the end and return the totals."""
     run = fresh_dir(spark, "streaming_word_count")
-    lines = table_stream(spark, data_dir, "text_lines", file_glob="text_lines.parquet")
+    lines = stored_table_stream(spark, data_dir, "text_lines")
     run_to_end(start_word_count(lines, f"{run}/counts", f"{run}/checkpoint"))
     return read_word_counts(spark, f"{run}/counts")

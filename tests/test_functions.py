@@ -80,3 +80,10 @@ def test_unit_hash_is_uniform_and_repeatable(spark):
     assert stats[2] == pytest.approx(0.5, abs=0.01)
     again = df.repartition(3).select("id", unit_hash(7, "id").alias("u"))
     assert sorted(u.collect()) == sorted(again.select("u").collect())
+
+
+def test_only_ascii_space_ends_a_bag_of_words(spark):
+    from brindle.functions.text import bag_of_words
+
+    row = spark.createDataFrame([("a  \x85",)], "t string").select(bag_of_words("t").alias("w")).first()
+    assert row.w == ["a", "", "\x85"]

@@ -125,3 +125,12 @@ def test_bounded_dedupe_horizon_counts_copies_once(spark, scratch):
                                            dedupe_horizon="1 day"))
     got = {(r["day"], r["category"]): r["n"] for r in read_daily_category_counts(spark, out).collect()}
     assert got == {(dt.date(2024, 2, 1), "FOOD"): 2, (dt.date(2024, 2, 1), "MISC"): 1}
+
+
+def test_a_table_of_part_files_streams_like_a_single_file(spark, sf0001, scratch):
+    from brindle.sources import read_table
+    from brindle.streaming.word_count import streaming_word_count
+
+    read_table(spark, sf0001, "text_lines").repartition(4).write.parquet(f"{scratch}/text_lines.parquet")
+    parts = {tuple(r) for r in streaming_word_count(spark, scratch).collect()}
+    assert parts and parts == {tuple(r) for r in streaming_word_count(spark, sf0001).collect()}
