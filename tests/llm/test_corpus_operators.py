@@ -17,7 +17,7 @@ from brindle.llm.components import connected_components
 from brindle.llm.decontamination import benchmark_matches
 from brindle.llm.language_model import score_texts
 from brindle.llm.near_duplicates import near_duplicate_components
-from brindle.llm.packing import pack_documents, pack_pieces
+from brindle.llm.packing import pack_documents, pack_pieces, sequence_cost
 from brindle.llm.quality import fit_additive_model, score_quality, text_features
 from brindle.llm.repeated_lines import remove_repeated_lines, within_edits
 from brindle.llm.repeated_passages import remove_repeated_passages
@@ -233,12 +233,17 @@ def test_packing_keeps_every_token(spark):
     for s in packed:
         assert s.n_tokens == sum(p.length for p in s.pieces) <= s.capacity
         assert s.capacity == min(c for c in (1024, 2048, 4096, 8192) if c >= s.n_tokens)
-    # Several lengths waste less than one.
-    single = pack_documents(spark.createDataFrame(lengths, "doc_id long, n_tokens long"), (8192,)).collect()
-    assert sum(s.capacity for s in packed) < sum(s.capacity for s in single)
     assert pack_pieces([]) == []
 
 
+def test_several_lengths_cost_less_than_one():
+    rng = random.Random(4)
+    lengths = [rng.randint(1, 3000) for _ in range(3000)]
+    several, single = pack_pieces(lengths), pack_pieces(lengths, (8192,))
+    assert sum(sequence_cost(c) for c, _ in several) < sum(sequence_cost(c) for c, _ in single)
+    assert sum(lengths) > 0.99 * sum(c for c, _ in several)
+
+
 def test_quality_model_learns_and_scores_odd_texts(docs, rows, empty):
     import pyarrow as pa
 
