@@ -15,7 +15,7 @@ import pytest
 
 from brindle.llm.components import connected_components
 from brindle.llm.decontamination import benchmark_matches
-from brindle.llm.language_model import score_texts
+from brindle.llm.language_model import TEST, TRAIN, TUNE, score_texts
 from brindle.llm.near_duplicates import near_duplicate_components
 from brindle.llm.packing import pack_documents, pack_pieces, sequence_cost
 from brindle.llm.quality import fit_additive_model, score_quality, text_features
@@ -169,24 +169,60 @@ def test_trigram_queries():
     assert trigram_query("Api_?key") == {frozenset({"api", "pi_", "i_k", "_ke", "key"}), frozenset({"api", "pik", "ike", "key"})}
 
 
+def _mixed_scores(texts: dict, counts: Counter, scale: float) -> dict:
+    """Scores by the definition, with the mixture weights learned token by token."""
+    tokens = {k: (t or "").lower().split() + [None] for k, t in texts.items()}
+    pairs = {k: list(zip([None] + t[:-1], t)) for k, t in tokens.items()}
+    kept, kept_pairs, all_pairs = Counter(), Counter(), Counter()
+    for k in texts:
+        if k % 3:
+            all_pairs.update(pairs[k])
+        if k % 3 == 2:
+            kept.update(tokens[k])
+            kept_pairs.update(pairs[k])
+    kept_scale = kept.total() + 0.1 * (len(counts) + 1)
+    seen = [(kept[v].bit_length(), kept_pairs[v, w] / kept[v], (kept[w] + 0.1) / kept_scale)
+            for k in texts if k % 3 == 1 for v, w in pairs[k] if kept[v]]
+    weight = Counter({bucket: 0.5 for bucket, *_ in seen})
+    for _ in range(50):
+        shares: dict = {}
+        for bucket, pair, plain in seen:
+            mixed = weight[bucket] * pair
+            shares.setdefault(bucket, []).append(mixed / (mixed + (1 - weight[bucket]) * plain))
+        weight = Counter({bucket: min(0.999, sum(s) / len(s)) for bucket, s in shares.items()})
+    out = {}
+    for k in texts:
+        out[k] = 0.0
+        for v, w in pairs[k]:
+            mix = weight[counts[v].bit_length()] if counts[v] else 0
+            out[k] += math.log10(mix * all_pairs[v, w] / max(counts[v], 1) + (1 - mix) * (counts[w] + 0.1) / scale)
+    return out
+
+
 def test_word_scores_and_probabilities(spark, docs, rows, empty):
-    training = docs.where("doc_id % 3 <> 0").selectExpr("text", "doc_id % 3 = 1 AS deleted")
+    docs = docs.selectExpr("doc_id", "text", f"CASE WHEN doc_id % 3 = 1 THEN {TUNE} WHEN doc_id % 3 = 2 THEN {TRAIN} ELSE {TEST} END AS role")
     counts: Counter = Counter()
     for k, t, *_ in rows[:-1]:
         if k % 3:
             counts.update((t or "").lower().split() + [None])
     scale = counts.total() + 0.1 * (len(counts) + 1)
-    found = {r.doc_id: r for r in score_texts(docs, training).collect()}
+    found = {r.doc_id: r for r in score_texts(docs).collect()}
     for k, t, *_ in rows[:-1]:
         tokens = (t or "").lower().split() + [None]
         assert (found[k].n_tokens, found[k].n_known) == (len(tokens), sum(x in counts for x in tokens))
         assert found[k].base_score == pytest.approx(sum(math.log10((counts.get(x, 0) + 0.1) / scale) for x in tokens))
     assert sum(r.score for r in found.values()) > sum(r.base_score for r in found.values())
-    # One-word texts over all words, one unseen word included, and the empty text: what follows an end adds up to one.
+    expected = _mixed_scores({r[0]: r[1] for r in rows[:-1]}, counts, scale)
+    assert all(found[k].score == pytest.approx(s, rel=2e-3) for k, s in expected.items())
+    # One-word texts over all words, one unseen word included, and the empty text.
     starts = [(0, ""), *((k, w) for k, w in enumerate([w for w in counts if w] + ["never seen"], 1))]
-    one = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(starts, "doc_id long, text string"), training).collect()}
-    assert one[0] < 0 and all(s < 0 for s in one.values())
-    assert score_texts(empty, training).count() == 0 and score_texts(docs, training.limit(0)).count() == len(rows)
+    added = spark.createDataFrame([(-1 - k, w, TEST) for k, w in starts], docs.schema)
+    scored = {r.doc_id: r for r in score_texts(docs.union(added)).collect()}
+    assert all(scored[-1 - k].score < 0 for k, _ in starts)
+    assert all(scored[r[0]].base_score == pytest.approx(found[r[0]].base_score) for r in rows[:-1])
+    assert score_texts(empty.selectExpr("doc_id", "text", f"{TEST} AS role")).count() == 0
+    untrained = score_texts(docs.selectExpr("doc_id", "text", f"{TEST} AS role")).collect()
+    assert len(untrained) == len(rows) and all(r.score == r.n_known == r.train_tokens == 0 for r in untrained)
 
 
 def test_benchmark_matches(spark, docs, rows, empty):
