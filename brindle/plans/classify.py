@@ -52,8 +52,10 @@ MODELS = {"lr": partial(logistic_regression_estimator, family="auto"), "nb": nai
 
 
 # Most fits in flight at once.  Iterative solvers run one small job per
-# iteration, so many concurrent fits keep the executors busy.
-MAX_CONCURRENT_FITS = 32
+# iteration, so a few concurrent fits keep the executors busy; each of them
+# holds its own copy of the training rows.
+MAX_CONCURRENT_FITS = 6
+
 
 def fit_concurrently(jobs: list[tuple[Estimator, DataFrame]],
                      parallelism: int | None = None) -> list[Model]:
@@ -170,6 +172,31 @@ def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
                               positive_category=POSITIVE_CATEGORY)
 
 
+def fold_coverage(counts: DataFrame, n_classes: int) -> list[tuple[int, int]]:
+    """(fold, class) pairs whose training side (all other folds) has no row.
+    ``counts`` is (group, label, n) -- at most k * C rows."""
+    rows = counts.collect()
+    totals: dict[int, int] = {}
+    per_fold: dict[tuple[int, int], int] = {}
+    for r in rows:
+        c = int(r["label"])
+        totals[c] = totals.get(c, 0) + r["n"]
+        per_fold[(r["group"], c)] = r["n"]
+    folds = sorted({r["group"] for r in rows})
+    return [(g, c) for g in folds for c in range(n_classes)
+            if totals.get(c, 0) - per_fold.get((g, c), 0) <= 0]
+
+
+def check_fold_coverage(train: DataFrame, n_classes: int) -> list[int]:
+    """Raise when some fold's training side lacks a class; return the folds."""
+    counts = train.groupBy("group", "label").agg(F.count(F.lit(1)).alias("n"))
+    missing = fold_coverage(counts, n_classes)
+    if missing:
+        detail = ", ".join(f"fold {g} lacks class {c}" for g, c in missing)
+        raise ValueError(f"cross-validation training sides miss classes: {detail}")
+    return sorted(r["group"] for r in counts.select("group").distinct().collect())
+
+
 def cross_validate(train: DataFrame, models: dict, folds: list[int],
                    parallelism: int | None = None) -> DataFrame:
     """(model, fold, f1): weighted F1 on each held-out fold after fitting on
@@ -201,6 +228,7 @@ def review_classifier_selection(spark: SparkSession, data_dir: str, k: int = FOL
     folds = sorted(r["group"] for r in train.select("group").distinct().collect())
     if len(folds) != k:
         raise ValueError(f"only {len(folds)} of {k} folds hold training rows")
+    check_fold_coverage(train, 2)
     per_fold = materialize(cross_validate(train, MODELS, folds, parallelism), f"{run}/fold_scores")
     means = per_fold.groupBy("model").agg(F.avg("f1").alias("mean_cv_f1"))
     best = means.orderBy(F.desc("mean_cv_f1"), F.asc("model")).first()["model"]

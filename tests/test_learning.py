@@ -239,3 +239,37 @@ def test_logistic_regression_is_repeatable_and_beats_majority(spark, sf001):
     counts = [r["count"] for r in df.groupBy("label").count().collect()]
     top = max(counts) / sum(counts)
     assert f1 > top * (2 * top / (1 + top))
+
+
+def test_per_class_scores_of_the_stack(spark, sf001):
+    from brindle.plans.stacking import stacked_model_per_class_scores
+
+    scores = stacked_model_per_class_scores(spark, sf001)
+    assert [f.dataType.simpleString() for f in scores.schema] == ["string", "double", *["bigint"] * 3, *["double"] * 3]
+    rows, n = scores.collect(), split_sentences(spark, sf001, "test").count()
+    assert {r["category"] for r in rows} == {"FOOD", "PAS", "MISC"}
+    assert sum(r["n_true"] for r in rows) == sum(r["n_predicted"] for r in rows) == n
+    for r in rows:
+        assert r["n_correct"] <= min(r["n_true"], r["n_predicted"])
+        assert r["f1"] == pytest.approx(2 * r["n_correct"] / max(r["n_true"] + r["n_predicted"], 1))
+    top = max(r["n_true"] for r in rows) / n
+    assert sum(r["f1"] * r["n_true"] for r in rows) / n > top * (2 * top / (1 + top))
+
+
+def test_fits_match_what_each_job_returns(spark, sf001, monkeypatch):
+    """Out-of-fold votes need 6 base models per fold and no others."""
+    from brindle.plans import stacking
+
+    fits, fit = [], stacking.fit_concurrently
+    monkeypatch.setattr(stacking, "fit_concurrently", lambda jobs, n=None: fits.extend(jobs) or fit(jobs, n))
+    predictions = stacking.meta_classifier(spark, sf001)
+    train = split_sentences(spark, sf001, "train").select(F.col("sentence_id").alias("id"))
+    assert len(fits) == 30
+    assert sorted(predictions.select("id").collect()) == sorted(train.collect())
+    assert {r[0] for r in predictions.select("final_prediction").distinct().collect()} <= {0.0, 1.0, 2.0}
+
+
+def test_stack_trains_on_a_table_without_splits(spark, scratch):
+    data = corpus(spark, 120).drop("split")
+    models = train_stacked_classifier(data, f"{scratch}/plain", k=3)
+    assert models.scorer.transform(data).columns == ["id", "label", "final_prediction"]
