@@ -30,11 +30,11 @@ from brindle.llm.words import hashed_words, mix, windows
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 75          # percent
-REGISTERS = 320
+REGISTERS = 1024
 BASE = 1.1
 BANDS, BAND_REGISTERS = 40, 5
 # Register estimates of a pair at the threshold stay above this with 3.5 standard deviations.
-LIKELY_SIMILARITY = 0.665
+LIKELY_SIMILARITY = 0.7
 BLOCK = 1000
 CELL_SETS = 50_000  # sets in the cells of one task, if all buckets stayed open
 
@@ -183,6 +183,16 @@ def _across_components(rows: DataFrame, tasks: int) -> DataFrame:
     return cells.drop("bucket").groupBy("task").applyInArrow(compare, "a long, b long")
 
 
+def _with_heads(shared: DataFrame) -> DataFrame:
+    """``shared`` (bucket, set_id, size, ...) with the head of each bucket: the
+    set that meets the most others over all its buckets.  Where many copies
+    stem from one text, that text is nearer to each of them than they are to
+    one another, so it links them at once."""
+    rank = shared.groupBy("set_id").agg(F.struct(F.sum("size").alias("met"), F.col("set_id")).alias("rank"))
+    heads = shared.join(rank, "set_id").groupBy("bucket").agg(F.max("rank").alias("rank"))
+    return shared.join(heads.select("bucket", F.col("rank.set_id").alias("head")), "bucket")
+
+
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """Group near-duplicate rows of ``docs`` (doc_id, text).
 
@@ -200,8 +210,8 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     bands = sets.select("set_id", F.posexplode(F.array(*[
         F.xxhash64(F.lit(k), F.substring("registers", k * BAND_REGISTERS + 1, BAND_REGISTERS)) for k in range(BANDS)
     ])).alias("band", "bucket"))
-    buckets = bands.groupBy("bucket").agg(F.count("set_id").alias("size"), F.min("set_id").alias("head")).where("size > 1")
-    shared = saved(bands.join(buckets, "bucket"), "near_duplicates")
+    sizes = bands.groupBy("bucket").agg(F.count("set_id").alias("size")).where("size > 1")
+    shared = saved(_with_heads(bands.join(sizes, "bucket")), "near_duplicates")
 
     involved = shared.select("set_id").distinct().join(sets.select("set_id", "digest", "n_shingles", "first_id"), "set_id")
     members = saved(_full_sets(docs, involved), "near_duplicates")
