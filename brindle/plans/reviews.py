@@ -264,10 +264,12 @@ def partition_profile(df: DataFrame, partitions: int, key: str) -> DataFrame:
     """Rows per partition when ``df`` is hash-partitioned by ``key`` into
     ``partitions`` parts: (partition, n, n_keys, min_key, max_key).  A part
     far above the others shows a hot key before it slows a join or window."""
-    return (df.repartition(partitions, key)
-            .groupBy(F.spark_partition_id().alias("partition"))
-            .agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("n_keys"),
-                 F.min(key).alias("min_key"), F.max(key).alias("max_key")))
+    # Rows are counted per key first, so a hot key isn't gathered to be counted.
+    # The hash is the one that repartition() deals rows out by.
+    return (df.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+            .groupBy(F.pmod(F.hash("key"), F.lit(partitions)).alias("partition"))
+            .agg(F.sum("n").alias("n"), F.count("key").alias("n_keys"),
+                 F.min("key").alias("min_key"), F.max("key").alias("max_key")))
 
 
 def venue_partition_profile(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brindle.operators.similarity import (batch_candidate_search, candidate_search,
-                                          collision_counts, query_codes, valid_points)
+                                          collision_counts, complete_codes, query_codes)
 from brindle.sources.tables import read_table
 
 CODE_LENGTH = 24
@@ -67,8 +67,9 @@ def lsh_collision_count(spark: SparkSession, data_dir: str, query_id: int | None
     """Collisions of every valid point with one query at a fixed offset."""
     queries = read_table(spark, data_dir, "hash_queries")
     q = query_codes(queries, _first_query_id(queries) if query_id is None else query_id, CODE_LENGTH)
-    points = valid_points(read_table(spark, data_dir, "point_hashes"), CODE_LENGTH)
-    return points.select("point_id", collision_counts(points, q, offset).alias("collisions"))
+    points = read_table(spark, data_dir, "point_hashes").filter(complete_codes(F.col("hashes"), CODE_LENGTH))
+    # Only ids and counts are shuffled to drop copies of a point.
+    return points.select("point_id", collision_counts(points, q, offset).alias("collisions")).distinct()
 
 
 def lsh_fixed_radius(spark: SparkSession, data_dir: str, query_id: int | None = None,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from brindle.operators.sampling import sample_without_replacement
 from brindle.plans import features, grades, reviews, scores, search, text_files, vectors
 from tests.helpers import plan_text
 
@@ -46,3 +47,40 @@ def test_keyed_counts_combine_before_the_shuffle(spark, sf001):
 def test_no_python_evaluation(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("job, wide", [
+    (search.lsh_collision_count, "hashes"), (search.lsh_fixed_radius, "hashes"),
+    (vectors.cosine_similarity, "vec"), (vectors.similar_vectors_top_k, "vec")])
+def test_points_are_scored_before_copies_are_dropped(spark, sf001, job, wide):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    distinct = next(line for line in plan.splitlines() if "Aggregate [" in line)
+    assert f"{wide}#" not in distinct
+
+
+def test_samples_shuffle_rows_with_few_copies_once(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k long, v string")
+
+    def final_plan(chunk_size):
+        sample = sample_without_replacement(df, 0.5, 3, ["k"], chunk_size)
+        sample.collect()
+        return plan_text(sample).split("== Initial Plan ==")[0]
+
+    plan = final_plan(chunk_size=2)
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortAggregate" not in plan
+    # With more copies than a chunk holds, both branches share the first shuffle.
+    assert "ReusedExchange" in final_plan(chunk_size=1)
+
+
+def test_column_types(spark, sf001):
+    expected = {
+        search.lsh_collision_count: "point_id bigint, collisions int",
+        search.lsh_fixed_radius: "point_id bigint",
+        search.lsh_candidate_search: "point_id bigint, radius bigint",
+        vectors.cosine_similarity: "vec_id bigint, cosine double",
+        vectors.angular_similarity: "vec_id bigint, angular double",
+        vectors.similar_vectors_top_k: "vec_id bigint, cosine double, rank int",
+        features.tokenize: "sentence_id bigint, tokens array<string>",
+    }
+    for job, columns in expected.items():
+        assert ", ".join(map(" ".join, job(spark, sf001).dtypes)) == columns

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from brindle.operators.row_ids import assign_row_ids
-from brindle.operators.sampling import (fold_of, sample_with_replacement,
+from brindle.operators.sampling import (fold_of, poisson_steps, sample_with_replacement,
                                         sample_without_replacement)
 
 
@@ -90,3 +90,10 @@ def test_review_samples_keep_size_and_shares(spark, sf001):
     kept = bernoulli_job(spark, sf001, fraction=0.1, seed=11).count()
     assert abs(kept - 0.1 * n) <= 5 * math.sqrt(0.1 * 0.9 * n)
     assert bernoulli_job(spark, sf001, fraction=2.0, seed=11).count() == n
+
+
+@pytest.mark.parametrize("lam", [0.1, 2.0, 900.0])
+def test_poisson_steps_have_the_mean_and_end_near_one(lam):
+    steps = poisson_steps(lam)
+    assert steps == sorted(steps) and abs(steps[-1] - 1) < 1e-9
+    assert abs(sum(1 - p for p in steps) - lam) < 1e-6 * max(lam, 1)
