@@ -24,12 +24,15 @@ QUERY_TERMS = 4_000_000  # (query, term) pairs that are broadcast at a time, 16
 
 
 def document_frequencies(docs: DataFrame) -> DataFrame:
-    """(word, n): in how many texts each word occurs, by its hash."""
+    """(word, n): in how many texts each word occurs, by its hash.  The row
+    without a word has the number of words in all texts, repeats included."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, words, _ = distinct_words(*_all_words(batch["text"]))
-            found, n = np.unique(words, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
+            every, rows = _all_words(batch["text"])
+            found, n = np.unique(distinct_words(every, rows)[1], return_counts=True)
+            no_word = np.arange(len(found) + 1) == len(found)
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(found, np.uint64(0)).view(np.int64), mask=no_word),
+                                              pa.array(np.append(n, len(every)))], ["word", "n"])
 
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -54,14 +57,16 @@ def search_texts(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     out, and rows that share an id count with their best score."""
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     queries = queries.select(F.col("query_id").cast("long"), "text").where("query_id IS NOT NULL")
-    size = docs.agg(F.count("doc_id").alias("n"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
-    # Lengths count relative to the mean; six bytes to a word fit well enough for all shards alike.
-    mean = size.bytes / 6 / max(size.n, 1)
-    terms = saved(query_words(queries).join(document_frequencies(docs), "word"), "search")
+    n_docs = docs.count()
+    # The row without a word stays beside the queries' terms, so one pass over the texts gives both.
+    counted = saved(document_frequencies(docs).join(query_words(queries), "word", "left").where(
+        "query_id IS NOT NULL OR word IS NULL"), "search")
+    mean = (counted.where("word IS NULL").agg(F.sum("n")).first()[0] or 0) / max(n_docs, 1)
+    terms = counted.where("word IS NOT NULL").select("query_id", "word", "n")
     parts = -(-terms.count() // QUERY_TERMS) or 1
     part = F.pmod(F.xxhash64("query_id"), F.lit(parts))
     found = reduce(DataFrame.union, [
-        _search(docs, terms.where(part == p).toArrow(), size.n, mean, k) for p in range(parts)])
+        _search(docs, terms.where(part == p).toArrow(), n_docs, mean, k) for p in range(parts)])
     found = found.groupBy("query_id", "doc_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

@@ -240,7 +240,7 @@ def test_benchmark_matches(spark, docs, rows, empty):
 def test_search_equals_scoring_everything(docs, rows, empty):
     queries = docs.where("doc_id < 12").selectExpr("doc_id AS query_id", "text")
     split = {k: Counter((t or "").lower().split()) for k, t, *_ in rows[:-1]}
-    mean = sum(len((t or "").encode()) for _, t, *_ in rows[:-1]) / 6 / len(split)
+    mean = sum(c.total() for c in split.values()) / len(split)
     holding = Counter(w for c in split.values() for w in c)
     found: dict = {}
     for r in search_texts(docs, queries, 5).collect():
