@@ -86,14 +86,17 @@ def _search(docs: DataFrame, terms: pa.Table, n_docs: int, mean: float, k: int)
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             index = BlockMaxIndex(*_all_words(batch["text"]), mean)
+            # So many rows of one id at most: k times as many rows hold k documents.
+            repeats = int(np.unique(ids, return_counts=True)[1].max(initial=1))
             rows = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
             for q in range(len(queries)) if len(ids) else ():
                 span = slice(starts[q], starts[q + 1])
-                at, scores = index.top(words[span], weights[span], k, needed[q])
-                if len(at) > k:
-                    order = np.lexsort((ids[at], -scores))[:k]
-                    at, scores = at[order], scores[order]
-                if len(np.unique(ids[at])) == k:
+                at, scores = index.top(words[span], weights[span], k * repeats, needed[q])
+                order = np.lexsort((ids[at], -scores))
+                # The first row of each id has its best score.
+                order = order[np.sort(np.unique(ids[at][order], return_index=True)[1])[:k]]
+                at, scores = at[order], scores[order]
+                if len(at) == k:
                     # What a later batch of this task finds must beat these.
                     needed[q] = max(needed[q], scores.min())
                 rows.append((np.full(len(at), queries[q]), ids[at], scores))

@@ -258,6 +258,13 @@ def test_search_equals_scoring_everything(docs, rows, empty):
     assert search_texts(empty, queries).count() == 0
 
 
+def test_search_counts_repeated_rows_once(spark):
+    rows = [(1, "red green blue")] * 10 + [(2, "red green"), (3, "red"), (3, "red blue"), (4, "grey"), (5, "grey")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = search_texts(docs, spark.createDataFrame([(7, "red green blue")], "query_id long, text string"), 3).collect()
+    assert sorted((r["rank"], r.doc_id) for r in found) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_packing_keeps_every_token(spark):
     rng = random.Random(3)
     lengths = [(k, rng.choice([1, 7, 300, 1024, 5000, 40_000])) for k in range(300)] + [(None, 9), (5, 9), (6, None), (7, 0)]
