@@ -1,15 +1,14 @@
 """Remove lines that repeat, exactly or nearly, by a segment-partition edit join.
 
-A line cut into ``max_edits`` + 1 segments keeps one of them unchanged under
-that many edits.  The segments of every line, with its length and their
-number, form an index.  A longer line probes it with those of its substrings
-that could be such a segment.  Lines that meet in the index are verified with
+A line cut into one segment more than the edits allowed keeps a segment
+unchanged under them.  Keys taken at and around each segment, counted from both
+ends of the line, bring lines together that share one.  These are verified with
 a bit-parallel edit distance that only follows the diagonals within reach.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +19,17 @@ from brindle.llm.corpus import packed_texts, read_corpus_table, saved, unpacked
 from brindle.llm.words import mix
 
 MIN_CHARS = 30      # shorter lines may repeat
-MAX_EDITS = 1
+CHARS_PER_EDIT = 10 # a line may differ from an earlier one by an edit for so many characters,
+MOST_EDITS = 8      # and by so many in all: a changed word or number, not another sentence
 BLOCK = 1000        # lines of one segment that are compared with each other in one cell
 CELL_LINES = 20_000 # lines in the cells of one task
 _BASE = 0xD1342543DE82EF95
+LINE_KEYS = 32      # about so many keys a line
+PART_KEYS = 2_000_000 # keys that one task compares
+LEAST_WIDTH = 12    # narrower keys than that are shared by too many lines
 _SLICE_CHARS = 1 << 20
+# Marks whose distances are all numbers up to the first one.
+_RULERS = [(0, [0]), (1, [0, 1]), (3, [0, 1, 3]), (6, [0, 1, 4, 6])]
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -33,35 +38,66 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def segment_keys(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each line (a range of character codes), and a row of keys per
-    line: its own segments first, then its probes for lines of the same length
-    or up to ``max_edits`` shorter.  A probe that can't exist is 0."""
+def _hasher(codes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes ranges of the character codes."""
     up = _powers(_BASE, len(codes) + 1)
     down = _powers(pow(_BASE, -1, 2**64), len(codes) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * up[:-1])])
-
-    def hashed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return mix((sums[b] - sums[a]) * down[a])
-
-    length, parts, keys = ends - starts, max_edits + 1, []
-    for shorter in range(max_edits + 1):
-        target = length - shorter
-        size = target // parts
-        for i in range(parts):
-            # The last segments are one longer where the length doesn't divide evenly.
-            longer = parts - target % parts
-            at, width = i * size + np.maximum(i - longer, 0), size + (i >= longer)
-            label = mix(target.astype(np.uint64) * np.uint64(64) + np.uint64(i))
-            # Edits before and after the segment bound how far it can have moved.
-            low, high = max(-i, shorter - (max_edits - i)), min(i, shorter + (max_edits - i))
-            for move in range(low, high + 1):
-                a = starts + at + move
-                fits = (at + move >= 0) & (a + width <= ends)
-                key = hashed(np.where(fits, a, starts), np.where(fits, a + width, starts)) ^ label
-                keys.append((0 if shorter == 0 and move == 0 else 1, np.where(fits, key, np.uint64(0))))
-    keys.sort(key=lambda k: k[0])
-    return hashed(starts, ends), np.column_stack([k for _, k in keys])
+    return lambda a, b: mix((sums[b] - sums[a]) * down[a])
+
+
+def edits_allowed(length: int, max_edits: int | None = None) -> int:
+    """So many edits may lie between a line of this length and a shorter one
+    that count as the same; ``max_edits`` holds for all lengths if given."""
+    return min(length // CHARS_PER_EDIT, MOST_EDITS) if max_edits is None else max_edits
+
+
+def _length_classes(longest: int, min_chars: int, max_edits: int | None) -> list[tuple[int, int]]:
+    """(least length, edits) of the classes of lines that are cut alike."""
+    classes, length = [], min_chars
+    while length <= longest + MOST_EDITS + (max_edits or 0):
+        edits, end = edits_allowed(length, max_edits), length + 1
+        while end < length * 3 // 2 and edits_allowed(end, max_edits) == edits:
+            end += 1
+        classes.append((length, edits))
+        length = end
+    return classes
+
+
+def _shifts(i: int, width: int) -> tuple[list[int], int]:
+    """Where to take keys around the segment that has i others before it, and
+    how wide: of two lines that moved up to i against each other there, some
+    pair of keys agrees."""
+    marks = next(m for m in _RULERS if m[0] >= i)
+    return (marks[1], width - marks[1][-1]) if width - marks[1][-1] >= LEAST_WIDTH else (list(range(-i, i + 1)), width)
+
+
+def segment_keys(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, min_chars: int,
+                 max_edits: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of lines (ranges of character codes), and the index of each key's
+    line.  Lines within the edits allowed share a key.
+
+    With e edits and e + 1 segments, counted from both ends of the line, one
+    segment is unchanged and has no more edits on its outer side than segments."""
+    hashed, length = _hasher(codes), ends - starts
+    keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    classes = _length_classes(int(length.max(initial=0)), min_chars, max_edits)
+    for (least, edits), (end, _) in zip(classes, [*classes[1:], (np.inf, 0)]):
+        # Lines a little too short for a class can be near its shortest ones.
+        lines = np.flatnonzero((length >= max(min_chars, least - edits)) & (length < end))
+        if not len(lines):
+            continue
+        first, last, width = starts[lines], ends[lines], least // (edits + 1)
+        for k in range(edits + 1):
+            i, from_end = k // 2, k % 2
+            shifts, size = _shifts(i, width)
+            label = mix(np.array([(least * 64 + edits) * 64 + k], np.uint64))
+            for shift in shifts:
+                a = last - (i + 1) * width + shift if from_end else first + i * width + shift
+                fits = (a >= first) & (a + size <= last)
+                keys.append(hashed(a[fits], a[fits] + size) ^ label)
+                owners.append(lines[fits])
+    return np.concatenate(keys), np.concatenate(owners)
 
 
 def within_edits(a: np.ndarray, a_size: np.ndarray, b: np.ndarray, b_size: np.ndarray, max_edits: int) -> np.ndarray:
@@ -77,15 +113,18 @@ def within_edits(a: np.ndarray, a_size: np.ndarray, b: np.ndarray, b_size: np.nd
     padded = np.zeros((n, max(a.shape[1], b.shape[1]) + 2 * width), np.uint32)
     padded[:, max_edits:max_edits + a.shape[1]] = a
     state = [np.full(n, ((1 << (e + 1)) - 1) << max_edits & mask, np.int32) for e in range(max_edits + 1)]
-    done = np.zeros(n, dtype=bool)
+    done, rows = np.zeros(n, dtype=bool), np.arange(n)
     final = 1 << np.clip(shift + max_edits, 0, width - 1)
     for j in range(b.shape[1] + 1):
         at_end = b_size == j
         if at_end.any():
-            done |= at_end & ((state[-1] & final) != 0)
-        if j == b.shape[1]:
+            done[rows[at_end & ((state[-1] & final) != 0)]] = True
+        if j % 16 == 15 and 2 * np.count_nonzero(open_ := (state[-1] != 0) & (b_size > j)) < len(rows):
+            rows, padded, b, b_size, final = rows[open_], padded[open_], b[open_], b_size[open_], final[open_]
+            state = [x[open_] for x in state]
+        if j == b.shape[1] or not len(rows):
             break
-        same = np.zeros(n, np.int32)
+        same = np.zeros(len(rows), np.int32)
         for d in range(width):
             same |= (padded[:, j + d] == b[:, j]).astype(np.int32) << d
         after = []
@@ -98,47 +137,83 @@ def within_edits(a: np.ndarray, a_size: np.ndarray, b: np.ndarray, b_size: np.nd
     return reach & done
 
 
-def _line_table(docs: DataFrame, min_chars: int, max_edits: int) -> DataFrame:
-    """(line, doc_id, tag, number, keys) of every line of ``min_chars`` or more."""
+def _lines(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each slice of the texts: its character codes, and the start, end,
+    text and number of every line."""
+    first = 0
+    while first < len(texts):
+        last, size = first, 0
+        while last < len(texts) and (last == first or size < _SLICE_CHARS):
+            size += len(texts[last]) + 1
+            last += 1
+        # A line feed after each text ends its last line.
+        codes = np.frombuffer(("\n".join(texts[first:last]) + "\n").encode("utf-32-le"), np.uint32)
+        ends = np.flatnonzero(codes == 10)
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        rows = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts[first:last]])])
+        owner = np.searchsorted(rows, starts, side="right") - 1
+        yield codes, starts, ends, first + owner, np.arange(len(starts)) - np.searchsorted(starts, rows[owner])
+        first = last
+
+
+def _line_table(docs: DataFrame, min_chars: int) -> DataFrame:
+    """(line, doc_id, tag, number) of every line of ``min_chars`` or more."""
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, ids, tags, first = batch["text"].to_pylist(), batch["doc_id"], batch["tag"], 0
-            while first < len(texts):
-                last, size = first, 0
-                while last < len(texts) and (last == first or size < _SLICE_CHARS):
-                    size += len(texts[last]) + 1
-                    last += 1
-                # A line feed after each text ends its last line.
-                codes = np.frombuffer(("\n".join(texts[first:last]) + "\n").encode("utf-32-le"), np.uint32)
-                ends = np.flatnonzero(codes == 10)
-                starts = np.concatenate([[0], ends[:-1] + 1])
-                rows = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts[first:last]])])
-                owner = np.searchsorted(rows, starts, side="right") - 1
-                number = np.arange(len(starts)) - np.searchsorted(starts, rows[owner])
+            for codes, starts, ends, owner, number in _lines(batch["text"].to_pylist()):
                 long = ends - starts >= min_chars
-                found, keys = segment_keys(codes, starts[long], ends[long], max_edits)
-                at = pa.array(first + owner[long])
+                at = pa.array(owner[long])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), ids.take(at), tags.take(at), pa.array(number[long], pa.int32()),
-                     pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), keys.shape[1]).cast(
-                         pa.list_(pa.int64()))], ["line", "doc_id", "tag", "number", "keys"])
-                first = last
+                    [pa.array(_hasher(codes)(starts[long], ends[long]).view(np.int64)), batch["doc_id"].take(at),
+                     batch["tag"].take(at), pa.array(number[long], pa.int32())], ["line", "doc_id", "tag", "number"])
 
-    return docs.where("text IS NOT NULL").mapInArrow(
-        lines, "line long, doc_id long, tag long, number int, keys array<long>")
+    return docs.where("text IS NOT NULL").mapInArrow(lines, "line long, doc_id long, tag long, number int")
 
 
-def _near_repeats(first: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    """Lines (line) within ``max_edits`` of a line that comes first earlier.
+def _meeting_lines(docs: DataFrame, n_lines: int, min_chars: int, max_edits: int | None) -> DataFrame:
+    """(key, line, size): the lines that share a key, and how many share it.
+    Near lines share most of their keys; each set of lines is kept once a part.
 
-    ``first`` has line, place (of its first occurrence) and keys."""
-    keyed = first.select("line", F.posexplode("keys").alias("position", "key")).where("key <> 0").groupBy("key", "line").agg(
-        F.min("position").alias("position"))
-    shared = keyed.groupBy("key").agg(F.min("line").alias("lo"), F.max("line").alias("hi"), F.count("line").alias("size"),
-                                      F.min("position").alias("least")).where(F.col("lo") != F.col("hi")).where(
-                                          F.col("least") <= max_edits)
-    met = saved(keyed.join(shared.select("key", "size"), "key"), "repeated_lines")
+    Keys are exchanged in one block for each slice of texts and part of the keys."""
+    parts = -(-n_lines * LINE_KEYS // PART_KEYS) or 1
 
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for codes, starts, ends, _, _ in _lines(batch["text"].to_pylist()):
+                long = ends - starts >= min_chars
+                line, once = np.unique(_hasher(codes)(starts[long], ends[long]), return_index=True)
+                found, owner = segment_keys(codes, starts[long][once], ends[long][once], min_chars, max_edits)
+                part = (found % np.uint64(parts)).astype(np.int32)
+                order = np.argsort(part, kind="stable")
+                pairs, cuts = np.column_stack([found, line[owner]])[order], np.searchsorted(part[order], np.arange(parts + 1))
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), pa.array(
+                    [pairs[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], ["part", "pairs"])
+
+    def meet(table: pa.Table) -> pa.Table:
+        pairs = np.concatenate([np.frombuffer(x, np.uint64) for x in table["pairs"].to_pylist()]).reshape(-1, 2)
+        pairs = pairs[np.argsort(pairs[:, 0])]
+        same = pairs[1:, 0] == pairs[:-1, 0]
+        pairs = pairs[np.append(same, False) | np.append(False, same)] if len(pairs) else pairs
+        key, line = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))].T
+        new = np.append(True, (key[1:] != key[:-1]) | (line[1:] != line[:-1]))[:len(key)]
+        key, line = key[new], line[new]
+        start = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+        size = np.diff(np.append(start, len(key)))
+        sets = np.add.reduceat(mix(line), start) if len(key) else line
+        kept = np.zeros(len(start), dtype=bool)
+        kept[np.unique(sets, return_index=True)[1]] = True
+        kept = np.repeat(kept & (size > 1), size)
+        return pa.table({"key": key[kept].view(np.int64), "line": line[kept].view(np.int64), "size": np.repeat(size, size)[kept]})
+
+    return docs.where("text IS NOT NULL").select("text").mapInArrow(keys, "part int, pairs binary").groupBy("part").applyInArrow(
+        meet, "key long, line long, size long")
+
+
+def _near_repeats(met: DataFrame, first: DataFrame, texts: DataFrame, max_edits: int | None) -> DataFrame:
+    """Lines (line) within the edits allowed of a line that comes first earlier.
+
+    ``met`` has the lines that share a key, ``first`` line and place (of its
+    first occurrence)."""
     # The texts of the lines that met, taken from where each comes first.
     wanted = (met.select("line").distinct().join(first.select("line", "place"), "line")
               .groupBy("place.doc_id", "place.tag").agg(F.collect_list(F.struct("place.number", "line", "place")).alias("lines")))
@@ -167,23 +242,82 @@ def _near_repeats(first: DataFrame, texts: DataFrame, max_edits: int) -> DataFra
         order = np.lexsort([table[c].to_numpy() for c in ("number", "tag", "doc_id", "cell")])
         table = table.take(pa.array(order))
         text, own, cell = table["content"].to_pylist(), table["own"].to_numpy(), table["cell"].to_numpy()
-        within = table["within"].to_numpy()
-        sizes, near = np.array([len(t) for t in text]), np.zeros(len(text), dtype=bool)
-        ends = np.searchsorted(cell, cell, side="right")
+        within, (lines, once, line) = table["within"].to_numpy(), np.unique(
+            table["line"].to_numpy(), return_index=True, return_inverse=True)
+        sizes, near = np.array([len(t) for t in text]), np.zeros(len(lines), dtype=bool)
+        allowed = np.array([edits_allowed(n, max_edits) for n in sizes.tolist()])
+        ends, letters = np.searchsorted(cell, cell, side="right"), _letter_counts([text[k] for k in once.tolist()])
+
+        def verify(a: np.ndarray, b: np.ndarray) -> None:
+            # Pairs can meet in several cells.
+            once = np.unique(line[a] * len(lines) + line[b], return_index=True)[1]
+            a, b = a[once], b[once]
+            edits = np.maximum(allowed[a], allowed[b])
+            for most in np.unique(edits).tolist():
+                some = edits == most
+                near[line[b[some][_near_pairs([text[k] for k in a[some].tolist()], [text[k] for k in b[some].tolist()], most)]]] = True
+
         # Line k meets the next ones of its cell, one step further on each turn; what is settled drops out.
-        at, step = np.arange(len(text)), 1
+        at, step, waiting, n = np.arange(len(text)), 1, [], 0
         while len(at := at[at + step < ends[at]]):
-            pairs = at[~near[at + step] & (np.abs(sizes[at + step] - sizes[at]) <= max_edits)]
+            pairs = at[~near[line[at + step]] & (np.abs(sizes[at + step] - sizes[at]) <= np.maximum(allowed[at], allowed[at + step]))]
             pairs = pairs[within[pairs] & within[pairs + step] | (own[pairs] != own[pairs + step])]
-            for lo in range(0, len(pairs), BLOCK):
-                some = pairs[lo:lo + BLOCK]
-                near[some + step] |= within_edits(*_codes(text, some), *_codes(text, some + step), max_edits)
+            # An edit changes two of the counts by one at most.
+            edits = np.maximum(allowed[pairs], allowed[pairs + step])
+            pairs = pairs[np.abs(letters[line[pairs]] - letters[line[pairs + step]]).sum(axis=1) <= 2 * edits]
+            waiting.append((pairs, pairs + step))
+            n += len(pairs)
+            if n >= BLOCK:
+                verify(*map(np.concatenate, zip(*waiting)))
+                waiting, n = [], 0
             step += 1
-        return pa.table({"line": table["line"].filter(pa.array(near))})
+        if n:
+            verify(*map(np.concatenate, zip(*waiting)))
+        return pa.table({"line": pa.array(lines[near])})
 
     return cells.groupBy("task").applyInArrow(compare, "line long").distinct()
 
 
+def _letter_counts(text: list[str]) -> np.ndarray:
+    """How often characters of each of 32 kinds occur in some lines."""
+    counts = np.zeros((len(text), 32), np.int32)
+    for k in range(0, len(text), BLOCK):
+        some = text[k:k + BLOCK]
+        codes = np.frombuffer("".join(some).encode("utf-32-le"), np.uint32) & 31
+        rows = np.repeat(np.arange(len(some)), [len(t) for t in some])
+        counts[k:k + BLOCK] = np.bincount(rows * 32 + codes, minlength=len(some) * 32).reshape(-1, 32)
+    return counts
+
+
+def _chunks(a: list[str], b: list[str]) -> Iterator[np.ndarray]:
+    """Indexes of pairs of similar length, as many as fit a bounded matrix."""
+    sizes = np.array([max(len(x), len(y)) for x, y in zip(a, b)])
+    order, lo = np.argsort(sizes, kind="stable"), 0
+    while lo < len(order):
+        cells = sizes[order[lo:lo + BLOCK]] * np.arange(1, len(order[lo:lo + BLOCK]) + 1)
+        hi = lo + max(1, int(np.searchsorted(cells, _SLICE_CHARS)))
+        yield order[lo:hi]
+        lo = hi
+
+
+def _near_pairs(a: list[str], b: list[str], max_edits: int) -> np.ndarray:
+    """Whether each pair of lines is within ``max_edits``.  Equal beginnings and
+    ends, most of what near lines hold, are cut off first."""
+    for _ in range(2):
+        a, b = list(a), list(b)
+        for some in _chunks(a, b):
+            (x, x_size), (y, y_size) = _codes(a, some), _codes(b, some)
+            width = min(x.shape[1], y.shape[1])
+            other = np.column_stack([x[:, :width] != y[:, :width], np.ones(len(some), dtype=bool)])
+            for k, same in zip(some.tolist(), np.minimum(other.argmax(axis=1), np.minimum(x_size, y_size)).tolist()):
+                # Turned round, the next turn cuts the ends, and then both are the right way again.
+                a[k], b[k] = a[k][same:][::-1], b[k][same:][::-1]
+    near = np.zeros(len(a), dtype=bool)
+    for some in _chunks(a, b):
+        near[some] = within_edits(*_codes(a, some), *_codes(b, some), max_edits)
+    return near
+
+
 def _codes(text: list[str], at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Character codes of some lines, one row each, and their lengths."""
     some = [text[k] for k in at.tolist()]
@@ -192,21 +326,24 @@ def _codes(text: list[str], at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes.reshape(len(some), width), np.array([len(t) for t in some])
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits: int = MAX_EDITS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits: int | None = None) -> DataFrame:
     """Remove lines that came before, in order of doc_id and line number.
 
     ``docs`` has doc_id and text.  Of the lines with ``min_chars`` characters
-    or more, a line goes if an equal one, or one within ``max_edits`` edits of
-    its first occurrence, comes earlier.  Returns all rows and columns of
+    or more, a line goes if an equal one comes earlier, or one whose first
+    occurrence is within ``max_edits`` edits; by default an edit for every ten
+    characters of the longer line, eight at most.  Returns all rows and columns of
     ``docs``, with what is left of ``text``, and n_lines and n_removed (which
     replace columns of these names).  Null texts stay null; rows without an
     id stay whole and remove nothing.  Rows equal in id and text count as one
     document, and each keeps the same lines."""
     place = F.struct("doc_id", "tag", "number")
     keys = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tag"))
-    lines = saved(_line_table(keys.where("doc_id IS NOT NULL"), min_chars, max_edits), "repeated_lines")
-    first = saved(lines.groupBy("line").agg(F.min(place).alias("place"), F.first("keys").alias("keys")), "repeated_lines")
-    near = _near_repeats(first, packed_texts(keys), max_edits).withColumn("near", F.lit(True))
+    named = keys.where("doc_id IS NOT NULL")
+    lines = saved(_line_table(named, min_chars), "repeated_lines")
+    first = saved(lines.groupBy("line").agg(F.min(place).alias("place")), "repeated_lines")
+    met = saved(_meeting_lines(named, lines.count(), min_chars, max_edits), "repeated_lines")
+    near = _near_repeats(met, first, packed_texts(keys), max_edits).withColumn("near", F.lit(True))
     removed = (lines.select("line", "doc_id", "tag", "number").join(first.select("line", "place").join(near, "line", "left"), "line")
                .where(F.col("near").isNotNull() | (place != F.col("place")))
                .groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")).agg(F.collect_set("number").alias("_gone")))

@@ -149,6 +149,21 @@ def test_repeated_lines_equal_the_definition(spark, empty, most):
     assert remove_repeated_lines(empty).count() == 0
 
 
+def test_lines_with_a_changed_word_are_repeats(spark):
+    rng = random.Random(2)
+    lines = [" ".join(_words(rng, n))[:200] for n in (9, 10, 12, 14, 17, 20, 25, 30, 40, 60) for _ in range(12)]
+    for line in lines[:]:
+        words = line.split(" ")
+        words[rng.randrange(len(words))] = rng.choice(["12", "word", "changed", "ab cd"])
+        lines.append(" ".join(words))
+        lines.append(line[:rng.randrange(len(line))] + "x" * rng.randint(1, 9) + line[rng.randrange(len(line)):])
+    lines = [x for x in dict.fromkeys(lines) if len(x) >= 30]
+    near = {k for k, x in enumerate(lines) if any(
+        abs(len(x) - len(y)) <= 8 and _edits(x, y) <= min(8, max(len(x), len(y)) // 10) for y in lines[:k])}
+    found = remove_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.n_removed} == near and len(near) > 80
+
+
 def test_secrets_equal_python_matches(spark, empty):
     texts = ['x password = token: abcdefgh', 'ñ "api_key": "A1b2C3d4" secret=', "token=secret=abcdefgh", "AKIA" + "Q7" * 8,
              "AKIAAKIA" + "Z" * 13, "f" * 24 + " " + "0a" * 11, "é😀 " + "ab12" * 6 + ",PassWD:'" + "z" * 6, "", None]
