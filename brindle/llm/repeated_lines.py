@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from brindle.llm.corpus import packed_texts, read_corpus_table, saved, unpacked
 from brindle.llm.words import mix
 
-MIN_CHARS = 30      # shorter lines may repeat
+MIN_CHARS = 30      # shorter lines only go if they equal an earlier one
 CHARS_PER_EDIT = 10 # a line may differ from an earlier one by an edit for so many characters,
 MOST_EDITS = 8      # and by so many in all: a changed word or number, not another sentence
 BLOCK = 1000        # lines of one segment that are compared with each other in one cell
@@ -156,16 +156,17 @@ def _lines(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         first = last
 
 
-def _line_table(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(line, doc_id, tag, number) of every line of ``min_chars`` or more."""
+def _line_table(docs: DataFrame) -> DataFrame:
+    """(line, doc_id, tag, number) of every line that isn't blank."""
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for codes, starts, ends, owner, number in _lines(batch["text"].to_pylist()):
-                long = ends - starts >= min_chars
-                at = pa.array(owner[long])
+                inked = np.append(0, np.cumsum(codes > 32))
+                filled = inked[ends] > inked[starts]
+                at = pa.array(owner[filled])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_hasher(codes)(starts[long], ends[long]).view(np.int64)), batch["doc_id"].take(at),
-                     batch["tag"].take(at), pa.array(number[long], pa.int32())], ["line", "doc_id", "tag", "number"])
+                    [pa.array(_hasher(codes)(starts[filled], ends[filled]).view(np.int64)), batch["doc_id"].take(at),
+                     batch["tag"].take(at), pa.array(number[filled], pa.int32())], ["line", "doc_id", "tag", "number"])
 
     return docs.where("text IS NOT NULL").mapInArrow(lines, "line long, doc_id long, tag long, number int")
 
@@ -329,10 +330,11 @@ def _codes(text: list[str], at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits: int | None = None) -> DataFrame:
     """Remove lines that came before, in order of doc_id and line number.
 
-    ``docs`` has doc_id and text.  Of the lines with ``min_chars`` characters
-    or more, a line goes if an equal one comes earlier, or one whose first
-    occurrence is within ``max_edits`` edits; by default an edit for every ten
-    characters of the longer line, eight at most.  Returns all rows and columns of
+    ``docs`` has doc_id and text.  A line goes if an equal one comes earlier,
+    unless it is blank.  Among lines of ``min_chars`` characters or more, those
+    also go whose first occurrence is within ``max_edits`` edits of an earlier
+    line's; by default an edit for every ten characters of the longer line,
+    eight at most.  Returns all rows and columns of
     ``docs``, with what is left of ``text``, and n_lines and n_removed (which
     replace columns of these names).  Null texts stay null; rows without an
     id stay whole and remove nothing.  Rows equal in id and text count as one
@@ -340,7 +342,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits
     place = F.struct("doc_id", "tag", "number")
     keys = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tag"))
     named = keys.where("doc_id IS NOT NULL")
-    lines = saved(_line_table(named, min_chars), "repeated_lines")
+    lines = saved(_line_table(named), "repeated_lines")
     first = saved(lines.groupBy("line").agg(F.min(place).alias("place")), "repeated_lines")
     met = saved(_meeting_lines(named, lines.count(), min_chars, max_edits), "repeated_lines")
     near = _near_repeats(met, first, packed_texts(keys), max_edits).withColumn("near", F.lit(True))

@@ -144,7 +144,7 @@ def test_repeated_lines_equal_the_definition(spark, empty, most):
         places[y] < places[x] and len(y) >= 8 and _edits(x, y) <= most for y in places)}
     found = {r.doc_id: r for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA), 8, most).collect()}
     for k, t, _, part in rows:
-        kept = [x for n, x in enumerate((t or "").split("\n")) if len(x) < 8 or places[x] == (k, n) and x not in near]
+        kept = [x for n, x in enumerate((t or "").split("\n")) if not x.strip() or places[x] == (k, n) and x not in near]
         assert (found[k].text, found[k].part) == (None if t is None else "\n".join(kept), part)
     assert remove_repeated_lines(empty).count() == 0
 
@@ -164,6 +164,12 @@ def test_lines_with_a_changed_word_are_repeats(spark):
     assert {r.doc_id for r in found if r.n_removed} == near and len(near) > 80
 
 
+def test_short_lines_go_if_equal_and_blank_ones_stay(spark):
+    rows = [(1, "Menu\n\nHome\n "), (2, "Menu\n\nHomes\n \nMenu"), (3, "Home")]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in found} == {1: ("Menu\n\nHome\n ", 0), 2: ("\nHomes\n ", 2), 3: ("", 1)}
+
+
 def test_secrets_equal_python_matches(spark, empty):
     texts = ['x password = token: abcdefgh', 'ñ "api_key": "A1b2C3d4" secret=', "token=secret=abcdefgh", "AKIA" + "Q7" * 8,
              "AKIAAKIA" + "Z" * 13, "f" * 24 + " " + "0a" * 11, "é😀 " + "ab12" * 6 + ",PassWD:'" + "z" * 6, "", None]
