@@ -60,10 +60,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the n+1 offsets of the rows' words."""
+def lower_bytes(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z turned into a-z."""
+    return _LOWER[data]
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               is_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the n+1 offsets of the rows' words.
+    ``is_word`` tells which of the 256 bytes belong to words."""
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = is_word[data]
     change = inside[1:] != inside[:-1]
     # A word also ends where its row ends, even if the next row begins with one.
     cuts = offsets[1:-1]
