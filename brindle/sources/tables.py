@@ -39,6 +39,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("vec_id", T.LongType()),
         T.StructField("vec", T.ArrayType(T.DoubleType())),
     ]),
+    "vector_queries": T.StructType([
+        T.StructField("query_id", T.LongType()),
+        T.StructField("vec", T.ArrayType(T.DoubleType())),
+    ]),
     "subject_scores": T.StructType([
         T.StructField("name", T.StringType()),
         T.StructField("subject", T.StringType()),
