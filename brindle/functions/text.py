@@ -40,6 +40,14 @@ def bag_of_words(col: str) -> Column:
     return F.expr(bag_of_words_sql(col))
 
 
+def with_pairs_sql(tokens: str) -> str:
+    """SQL for the tokens in the array ``tokens`` followed by all pairs of
+    neighbouring ones, each joined by a space."""
+    rest = f"greatest(size({tokens}) - 1, 0)"
+    return (f"concat({tokens}, zip_with(slice({tokens}, 1, {rest}), slice({tokens}, 2, {rest}), "
+            f"(a, b) -> concat(a, ' ', b)))")
+
+
 def normalized_category_sql(col: str) -> str:
     """Category with surrounding white space removed, upper-cased."""
     return f"upper(regexp_replace({col}, '(?U)^\\\\s+|\\\\s+$', ''))"

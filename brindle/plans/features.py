@@ -21,7 +21,7 @@ from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brindle.functions.text import bag_of_words, bag_of_words_sql, normalized_category_sql
+from brindle.functions.text import bag_of_words, bag_of_words_sql, normalized_category_sql, with_pairs_sql
 from brindle.operators.row_ids import assign_row_ids
 from brindle.operators.sampling import fold_of
 from brindle.plans.reviews import BROADCAST_MAX_ROWS, read_sentences, valid_sentences
@@ -68,12 +68,14 @@ class RankedVocabulary(Estimator, HasInputCol, HasOutputCol):
 
     vocabSize = Param(Params._dummy(), "vocabSize", "largest number of terms kept",
                       typeConverter=TypeConverters.toInt)
+    binary = Param(Params._dummy(), "binary", "1 for each term that occurs instead of its count",
+                   typeConverter=TypeConverters.toBoolean)
 
     @keyword_only
     def __init__(self, *, inputCol: str | None = None, outputCol: str | None = None,
-                 vocabSize: int = VOCAB_CAP) -> None:
+                 vocabSize: int = VOCAB_CAP, binary: bool = False) -> None:
         super().__init__()
-        self._setDefault(vocabSize=VOCAB_CAP)
+        self._setDefault(vocabSize=VOCAB_CAP, binary=False)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> CountVectorizerModel:
@@ -82,7 +84,7 @@ class RankedVocabulary(Estimator, HasInputCol, HasOutputCol):
         if not vocab:
             raise ValueError("cannot fit a vocabulary: the training text has no tokens")
         return CountVectorizerModel.from_vocabulary(
-            vocab, inputCol=self.getInputCol(), outputCol=self.getOutputCol())
+            vocab, inputCol=self.getInputCol(), outputCol=self.getOutputCol()).setBinary(self.getOrDefault(self.binary))
 
 
 class RankedLabels(Estimator, HasInputCol, HasOutputCol):
@@ -106,9 +108,13 @@ class RankedLabels(Estimator, HasInputCol, HasOutputCol):
 
 def text_features_pipeline(text_col: str = "descript", category_col: str = "category",
                            id_col: str = "sentence_id", positive_category: str | None = None,
-                           keep_cols: tuple[str, ...] = (), vocab_size: int = VOCAB_CAP) -> Pipeline:
+                           keep_cols: tuple[str, ...] = (), vocab_size: int = VOCAB_CAP,
+                           pairs: bool = False, binary: bool = False) -> Pipeline:
     """Unfitted pipeline from raw sentences to ``(id, features, label)``.
 
+    Features are counts of tokens, with ``pairs`` also of pairs of neighbouring
+    tokens; with ``binary``, 1 for each of them that occurs.
+
     With ``positive_category`` the label is 1.0 for that category and 0.0
     otherwise; without it, categories are indexed by training frequency.
     ``keep_cols`` are passed through unchanged.
@@ -116,7 +122,8 @@ def text_features_pipeline(text_col: str = "descript", category_col: str = "cate
     prepare = SQLTransformer(statement=(
         f"SELECT *, {bag_of_words_sql(text_col)} AS {TOKENS}, "
         f"{normalized_category_sql(category_col)} AS {LABEL_CATEGORY} FROM __THIS__"))
-    vocabulary = RankedVocabulary(inputCol=TOKENS, outputCol="features", vocabSize=vocab_size)
+    neighbours = SQLTransformer(statement=f"SELECT * EXCEPT ({TOKENS}), {with_pairs_sql(TOKENS)} AS {TOKENS} FROM __THIS__")
+    vocabulary = RankedVocabulary(inputCol=TOKENS, outputCol="features", vocabSize=vocab_size, binary=binary)
     if positive_category is None:
         label = RankedLabels(inputCol=LABEL_CATEGORY, outputCol="label")
     else:
@@ -125,7 +132,7 @@ def text_features_pipeline(text_col: str = "descript", category_col: str = "cate
             f"AS label FROM __THIS__"))
     keep = "".join(f", {c}" for c in keep_cols)
     select = SQLTransformer(statement=f"SELECT {id_col} AS id, features, label{keep} FROM __THIS__")
-    return Pipeline(stages=[prepare, vocabulary, label, select])
+    return Pipeline(stages=[prepare, *[neighbours] * pairs, vocabulary, label, select])
 
 
 def class_labels(feature_model: PipelineModel) -> list[str]:
@@ -136,6 +143,13 @@ def class_labels(feature_model: PipelineModel) -> list[str]:
     raise ValueError("the feature model has no label index")
 
 
+def for_unlabelled(feature_model: PipelineModel) -> PipelineModel:
+    """The same features for sentences with a missing or unseen category too;
+    their label is the number of classes."""
+    return PipelineModel(stages=[stage.copy().setHandleInvalid("keep") if isinstance(stage, StringIndexerModel) else stage
+                                 for stage in feature_model.stages])
+
+
 def split_sentences(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
     """Valid sentences, each once, of one split (all splits for None)."""
     sentences = read_sentences(spark, data_dir)
