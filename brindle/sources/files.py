@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -33,21 +36,33 @@ def read_json_lines(spark: SparkSession, folder: str, schema: T.StructType) -> D
 # Options that make delimited text round-trip exactly: white space inside
 # fields is data, null is written as \N and the empty string as "".
 _TSV_OPTIONS = {"sep": "\t", "header": "true", "quote": '"', "escape": '"',
-                "nullValue": "\\N",
-                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                "multiLine": "true"}
+                "nullValue": "\\N", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A backslash is only ever written as part of one of these pairs, so they can be
+# undone in reverse order.
+_TSV_ESCAPES = [("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r")]
+
+
+def _replace_in_strings(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    def replaced(name: str) -> Column:
+        return reduce(lambda text, pair: F.replace(text, F.lit(pair[0]), F.lit(pair[1])), pairs, F.col(f"`{name}`"))
+
+    return df.withColumns({f.name: replaced(f.name) for f in df.schema if isinstance(f.dataType, T.StringType)})
 
 
 def write_tsv(df: DataFrame, folder: str) -> None:
-    """Write tab-separated text with a header line; fields holding tabs,
-    quotes or line breaks are quoted."""
-    df.write.mode("errorifexists").options(**_TSV_OPTIONS).csv(folder)
+    """Write tab-separated text with a header line.  Fields holding tabs or
+    quotes are quoted; line breaks become ``\\n`` and ``\\r``, so that every row
+    is one line and large files can be split."""
+    (_replace_in_strings(df, _TSV_ESCAPES)
+     .write.mode("errorifexists").options(**_TSV_OPTIONS).csv(folder))
 
 
 def read_tsv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Read tab-separated text with a header line and a declared schema
-    (no inference pass over the data)."""
-    return spark.read.options(**_TSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(folder)
+    """Read what ``write_tsv`` wrote, with a declared schema (no inference pass
+    over the data)."""
+    rows = spark.read.options(**_TSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(folder)
+    return _replace_in_strings(rows, [(to, of) for of, to in reversed(_TSV_ESCAPES)])
 
 
 def materialize(df: DataFrame, folder: str) -> DataFrame:

@@ -76,11 +76,15 @@ def start_watermarked_category_counts(sentences: DataFrame, out_dir: str, checkp
     return writer.start()
 
 
-def streaming_watermarked_category_counts(spark: SparkSession, data_dir: str,
-                                          allowance: str = LATENESS_ALLOWANCE) -> DataFrame:
-    """Stream ``review_sentences`` of ``data_dir``; return the closed days."""
+def streaming_watermarked_category_counts(spark: SparkSession, data_dir: str, allowance: str = LATENESS_ALLOWANCE,
+                                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream ``review_sentences`` of ``data_dir``; return the closed days.
+
+    A day is closed, and later rows for it are dropped, between two batches;
+    ``max_files_per_trigger`` cuts a table of several files into batches, in the
+    order in which the files were written."""
     run = fresh_dir(spark, "streaming_watermarked_category_counts")
-    stream = stored_table_stream(spark, data_dir, "review_sentences")
+    stream = stored_table_stream(spark, data_dir, "review_sentences", max_files_per_trigger)
     run_to_end(start_watermarked_category_counts(stream, f"{run}/counts", f"{run}/checkpoint",
                                                  allowance))
     return spark.read.schema("day date, category string, n bigint").parquet(f"{run}/counts")

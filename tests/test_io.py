@@ -68,12 +68,16 @@ def test_tsv_round_trip_keeps_tabs_quotes_empty_and_null(spark, scratch):
 
     # Made-up rows with the characters that delimited text must escape.
     rows = [(1, "FOOD", "plain"), (2, "PAS", ""), (3, None, None), (4, "MISC", "tab\there"),
-            (5, "FOOD", 'say "hi"'), (6, "PAS ", "two\nlines"), (7, "MISC", "  padded  ")]
+            (5, "FOOD", 'say "hi"'), (6, "PAS ", "two\nlines"), (7, "MISC", "  padded  "),
+            (8, "\\N", "a\r\nb\\n \\\\s\n"), (9, "\n", '"\t"\n"')]
     schema = "sentence_id bigint, category string, descript string"
     df = spark.createDataFrame(rows, schema)
     write_tsv(df, f"{scratch}/tsv")
     back = read_tsv(spark, f"{scratch}/tsv", df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+    # Every row is one line, below one header line a file.
+    lines = spark.read.text(f"{scratch}/tsv")
+    assert lines.count() - lines.where("value LIKE 'sentence_id%'").count() == len(rows)
 
 
 def test_partition_profile_accounts_for_every_row(spark):
