@@ -1,9 +1,9 @@
-"""Grade-table jobs: extremes per student, filtering, totals and the
-current grade after regrades."""
+"""Grade-table jobs: extremes per student, filtering, totals, the current
+grade after regrades and the average grade over time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brindle.sources.tables import read_table
@@ -83,3 +83,34 @@ def current_grades(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("n_records"))
             .select("id", "course_id", F.col("cur.grade").alias("grade"),
                     F.col("cur.graded_at").alias("graded_at"), "n_records"))
+
+
+GRADE_AVERAGE_OVER_TIME_SQL = """
+WITH g AS (SELECT id, course_id, graded_at, max(grade) AS grade FROM course_grades GROUP BY ALL),
+t AS (SELECT DISTINCT id, graded_at AS moment FROM g),
+held AS (SELECT t.id, t.moment, g.course_id, arg_max(struct_pack(v := g.grade), g.graded_at).v AS grade
+         FROM t JOIN g ON g.id = t.id AND g.graded_at <= t.moment GROUP BY ALL)
+SELECT id, timezone('UTC', moment) AS graded_at, count(grade) AS n_courses, avg(grade) AS mean_grade FROM held GROUP BY id, moment
+"""
+
+
+def grade_average_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's mean grade over their courses after every time at which a
+    grade was recorded: id, graded_at, n_courses, mean_grade.
+
+    A record changes the number and the sum of the student's grades by the
+    difference to the same course's grade before; running totals of these changes
+    give the means.  They run within a day, on top of those of whole days, so
+    that even a student with very many records is spread over tasks."""
+    records = _grades(spark, data_dir).groupBy("id", "course_id", "graded_at").agg(F.max("grade").alias("grade"))
+    before = F.lag("grade").over(Window.partitionBy("id", "course_id").orderBy("graded_at"))
+    changes = (records.withColumn("before", before).groupBy("id", "graded_at", F.to_date("graded_at").alias("day")).agg(
+        F.sum(F.col("grade").isNotNull().cast("long") - F.col("before").isNotNull().cast("long")).alias("n"),
+        F.sum(F.coalesce("grade", F.lit(0)) - F.coalesce("before", F.lit(0))).alias("total")))
+    earlier = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = changes.groupBy("id", "day").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).select(
+        "id", "day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("n", "total")])
+    within = Window.partitionBy("id", "day").orderBy("graded_at")
+    n, total = (F.sum(c).over(within) + F.col(f"{c}_before") for c in ("n", "total"))
+    return changes.join(days, ["id", "day"]).select("id", "graded_at", n.alias("n_courses"),
+                                                    F.try_divide(total, n).alias("mean_grade"))

@@ -204,6 +204,47 @@ def category_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
         "share", F.col("n") / F.sum("n").over(Window.partitionBy("city")))
 
 
+ROLLING_DISTINCT_REVIEWS_SQL = """
+WITH r AS (SELECT DISTINCT v.city, s.review_id, s.venue_id, CAST(timezone('UTC', s.posted_at) AS DATE) AS posted
+           FROM review_sentences s LEFT JOIN venues v USING (venue_id)),
+d AS (SELECT CAST(unnest(generate_series(min(posted), max(posted), INTERVAL 1 DAY)) AS DATE) AS day FROM r)
+SELECT day, city, count(DISTINCT review_id) AS n_reviews, count(DISTINCT venue_id) AS n_venues
+FROM d JOIN r ON posted BETWEEN day - 27 AND day GROUP BY day, city
+"""
+
+
+def rolling_distinct_reviews(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """For each city and day, the distinct reviews written and restaurants
+    reviewed in the ``days`` days that end with it: day, city, n_reviews, n_venues.
+
+    A review counts from the day on which it is posted until ``days`` days later,
+    or longer if it is posted again by then.  Only these beginnings and ends are
+    summed, so the counts are exact and no row is copied into every window it
+    belongs to."""
+    rows = read_sentences(spark, data_dir).select("venue_id", "review_id", utc_day(F.col("posted_at")).alias("day")).distinct()
+    venues = read_table(spark, data_dir, "venues").select("venue_id", "city")
+    rows = rows.join(broadcast_if_small(venues), "venue_id", "left")
+
+    def changes(key: str, reviews: int, restaurants: int) -> DataFrame:
+        before = F.lag("day").over(Window.partitionBy("city", key).orderBy("day"))
+        # Null, for the first time, is ignored.
+        start, end = F.greatest("day", F.date_add(before, days)), F.date_add("day", days)
+        return (rows.select("city", key, "day").distinct().select("city", start.alias("start"), end.alias("end"))
+                .select("city", F.explode(F.array(F.struct(F.col("start").alias("day"), F.lit(1).alias("by")),
+                                                  F.struct(F.col("end").alias("day"), F.lit(-1).alias("by")))).alias("x"))
+                .select("city", "x.day", (F.col("x.by") * reviews).alias("n_reviews"), (F.col("x.by") * restaurants).alias("n_venues")))
+
+    by_day = Window.partitionBy("city").orderBy("day")
+    # One row per city and day at most reaches these windows.
+    totals = (changes("review_id", 1, 0).union(changes("venue_id", 0, 1))
+              .groupBy("city", "day").agg(F.sum("n_reviews").alias("n_reviews"), F.sum("n_venues").alias("n_venues"))
+              .select("city", "day", F.lead("day").over(by_day).alias("next"),
+                      *[F.sum(c).over(by_day).alias(c) for c in ("n_reviews", "n_venues")]))
+    last = rows.agg(F.max("day").alias("last"))
+    return (totals.where("n_reviews > 0").crossJoin(F.broadcast(last)).where("day <= last")
+            .select(F.explode(F.sequence("day", F.least(F.date_sub("next", 1), "last"))).alias("day"), "city", "n_reviews", "n_venues"))
+
+
 COUNT_ROWS_SQL = "SELECT count(*) AS n FROM review_sentences"
 
 

@@ -20,6 +20,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("posted_at", T.TimestampType()),
         T.StructField("received_at", T.TimestampType()),
     ]),
+    "hotel_sentences": T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("descript", T.StringType()),
+    ]),
     "venues": T.StructType([
         T.StructField("venue_id", T.LongType()),
         T.StructField("venue_name", T.StringType()),

@@ -6,12 +6,12 @@ from __future__ import annotations
 import pytest
 
 from brindle.plans import classify, features, grades, reviews, scores, search, text_files, tuning, vectors
-from brindle.streaming import category_counts, word_count
+from brindle.streaming import category_counts, near_points, word_count
 from tests.conftest import PROJECT_TABLES
 from tests.helpers import as_multiset
 
 MODULES = [scores, grades, reviews, text_files, search, vectors, features, classify, tuning,
-           word_count, category_counts]
+           word_count, category_counts, near_points]
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and not name.startswith("_")]
 
