@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from brindle.functions.text import bag_of_words, bag_of_words_sql, normalized_category_sql, with_pairs_sql
 from brindle.operators.row_ids import assign_row_ids
 from brindle.operators.sampling import fold_of
-from brindle.plans.reviews import BROADCAST_MAX_ROWS, read_sentences, valid_sentences
+from brindle.plans.reviews import read_sentences, valid_sentences
 from brindle.session import fresh_dir
 from brindle.sources.files import materialize
 
@@ -206,15 +206,14 @@ SELECT sentence_id, term_index, count(*) AS n FROM a JOIN v USING (term) GROUP B
 
 def count_vectors(spark: SparkSession, data_dir: str, cap: int = VOCAB_CAP) -> DataFrame:
     """(sentence_id, term_index, n) for every valid sentence and vocabulary
-    term in it.  The vocabulary is broadcast when its row count allows
-    (it never exceeds ``cap`` rows); each sentence's tokens are counted with a
+    term in it.  The vocabulary is broadcast (it never exceeds
+    ``cap`` rows); each sentence's tokens are counted with a
     map-side combined aggregate."""
     # The ranking reads a written term-count table, so using it twice is cheap.
     vocab = fit_vocabulary(spark, data_dir, cap).select("term", "term_index")
-    side = F.broadcast(vocab) if vocab.count() <= BROADCAST_MAX_ROWS else vocab
     tokens = (split_sentences(spark, data_dir)
               .select("sentence_id", F.explode(bag_of_words("descript")).alias("term")))
-    return (tokens.join(side, "term")
+    return (tokens.join(F.broadcast(vocab), "term")
             .groupBy("sentence_id", "term_index").agg(F.count(F.lit(1)).alias("n")))
 
 

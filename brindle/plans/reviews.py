@@ -58,19 +58,14 @@ def ingest_review_sentences(raw: DataFrame, out_dir: str) -> tuple[str, str]:
     Valid sentences (normalised category, null text as '') go to
     ``<out_dir>/clean``, partitioned by split, so each split is its own
     folder; invalid ones go once each, unchanged and with a ``reason``, to
-    ``<out_dir>/quarantine``.  Both outputs come from one de-duplicated,
-    persisted pass over the input.  Returns the two folder paths.
+    ``<out_dir>/quarantine``.  Copies of a sentence agree, so each output drops
+    them among its own rows.  Returns the two folder paths.
     """
-    staged = (raw.withColumn("reason", invalid_reason(F.col("category")))
-              .dropDuplicates(["sentence_id"])
-              .persist())
-    try:
-        clean = normalize_sentences(staged.filter(F.col("reason").isNull())).select(*SENTENCE_COLUMNS)
-        (clean.write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/clean"))
-        (staged.filter(F.col("reason").isNotNull()).select(*SENTENCE_COLUMNS, "reason")
-         .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
-    finally:
-        staged.unpersist()
+    valid_sentences(raw).select(*SENTENCE_COLUMNS).write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/clean")
+    # Few rows are invalid; only they are shuffled here.
+    (raw.withColumn("reason", invalid_reason(F.col("category"))).filter(F.col("reason").isNotNull())
+     .dropDuplicates(["sentence_id"]).select(*SENTENCE_COLUMNS, "reason")
+     .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
     return f"{out_dir}/clean", f"{out_dir}/quarantine"
 
 

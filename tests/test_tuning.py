@@ -16,6 +16,7 @@ from brindle.plans.classify import fit_concurrently
 from brindle.plans.features import text_features_pipeline
 from brindle.plans.stacking import (base_predictions, fill_categories, label_missing_categories, out_of_fold_features,
                                     stacked_predict)
+from brindle.streaming.review_scoring import streaming_review_scoring
 from tests.test_learning import corpus
 
 
@@ -83,6 +84,13 @@ def test_every_sentence_gets_a_category(spark, tables):
     assert {r.category for r in found} == {"FOOD", "PAS", "MISC"} and len(found) == len(rows)
 
 
+def test_streamed_sentences_are_scored_once(spark, tables):
+    found = streaming_review_scoring(spark, tables).collect()
+    rows = [r for split in ("train", "dev", "test") for r in _valid(spark, tables, split).collect()]
+    assert sorted(r.id for r in found) == sorted(r.sentence_id for r in rows)
+    assert {r.final_prediction for r in found} == {0.0, 1.0, 2.0}
+
+
 def test_settings_share_their_base_models(spark, tables, monkeypatch):
     fits = []
 
