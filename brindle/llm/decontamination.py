@@ -1,13 +1,14 @@
 """Find passages of test sets in training documents.
 
 The test items form a BM25 index with block maxima.  Every document is a query
-against it and retrieves all items that reach a fixed part of the score they
-give to themselves.  Retrieved items are then verified: enough of the item's
+against it and retrieves all items that reach the score they give to themselves,
+less that of the words that may be missing.  Retrieved items are then verified: enough of the item's
 word runs must occur in the document, and its answer too where there is one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -22,7 +23,6 @@ from brindle.llm.words import hashed_words, windows
 
 RUN_WORDS = 5
 MIN_OVERLAP = 0.75       # of an item's runs
-MIN_SCORE = 0.5          # of the item's score for itself; any item with enough overlap reaches it
 PART_BYTES = 16 << 20    # of test items that are indexed and broadcast at a time
 
 
@@ -63,8 +63,14 @@ def _matches(docs: DataFrame, items: pa.Table) -> DataFrame:
     index = BlockMaxIndex(words, rows, len(words) / max(len(runs), 1))
     weights = idf(len(runs), np.bincount(np.searchsorted(index.terms, distinct_words(words, rows)[1]), minlength=len(index.terms)))
     owner, term, _ = distinct_words(words, rows)
-    own = np.bincount(owner, weights[np.searchsorted(index.terms, term)] * index.impact, len(runs))
-    needed = np.where(own > 0, own * MIN_SCORE, np.inf)
+    part = weights[np.searchsorted(index.terms, term)] * index.impact
+    own = np.bincount(owner, part, len(runs))
+    # A word that a document lacks breaks a run at least, so no more words may be missing than runs.
+    may_miss = np.array([len(r) - math.ceil(len(r) * MIN_OVERLAP) for r in runs], np.int64)
+    order = np.lexsort((-part, owner))
+    place = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
+    heaviest = order[place < may_miss[owner[order]]]
+    needed = np.where(own > 0, (own - np.bincount(owner[heaviest], part[heaviest], len(runs))) * (1 - 1e-9), np.inf)
     shared = docs.sparkSession.sparkContext.broadcast((index, weights, own, needed, runs, answers, items["item_id"].to_numpy()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,23 +1,22 @@
 """Pack documents into training sequences of several permitted lengths.
 
 Pieces are placed longest first, each into the open sequence that it fills
-best.  If none has room, the length that costs least per token is opened.  In
-the end each sequence shrinks to the shortest permitted length that holds its
-contents.
+best.  If none has room, a new one is opened.  Its length is the one that will
+cost least per token once the pieces still to come have filled it: a short one
+costs less to train on, a long one leaves less room unused.  In the end each
+sequence shrinks to the shortest permitted length that holds its contents.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brindle.llm.corpus import read_corpus_table
-from brindle.llm.words import slices, text_bytes, word_spans
+from brindle.llm.token_counts import count_tokens, default_model_file
 
 CAPACITIES = (1024, 2048, 4096, 8192)
 GROUP_TOKENS = 8_000_000     # tokens that are packed together
@@ -29,14 +28,47 @@ def sequence_cost(capacity: int) -> float:
     return capacity + capacity ** 2 / 16_384 + 64
 
 
+class Remaining:
+    """How many pieces of each length are still to be placed."""
+
+    def __init__(self, lengths: list[int]):
+        self.counts = Counter(lengths)
+        self.mask = sum(1 << size for size in self.counts)    # bit n is set if a piece of length n is left
+
+    def remove(self, size: int) -> None:
+        self.counts[size] -= 1
+        if not self.counts[size]:
+            self.mask ^= 1 << size
+
+    def filling(self, room: int) -> int:
+        """The tokens that come into this much room, always the longest piece
+        that fits next."""
+        start, limit = room, room
+        while fitting := self.mask & ((1 << min(room, limit) + 1) - 1):
+            size = fitting.bit_length() - 1
+            room -= size * min(self.counts[size], room // size)
+            limit = size - 1
+        return start - room
+
+
 def pack_pieces(lengths: list[int], capacities: tuple[int, ...] = CAPACITIES) -> list[tuple[int, list[int]]]:
     """Sequences as (length, indexes of their pieces); no piece may be longer
-    than the largest capacity."""
+    than the largest capacity, or empty."""
     open_by_room: dict[int, list[int]] = defaultdict(list)
     rooms = 0  # bit r is set if some open sequence has room for exactly r more tokens
     contents: list[list[int]] = []
+    left = Remaining(lengths)
+
+    def shrunk(tokens: int) -> int:
+        return min(c for c in capacities if c >= tokens)
+
+    def cost_per_token(capacity: int, size: int) -> float:
+        tokens = size + left.filling(capacity - size)
+        return sequence_cost(shrunk(tokens)) / tokens
+
     for piece in sorted(range(len(lengths)), key=lambda k: -lengths[k]):
         size = lengths[piece]
+        left.remove(size)
         fitting = rooms >> size
         if fitting:
             room = size + (fitting & -fitting).bit_length() - 1
@@ -44,25 +76,20 @@ def pack_pieces(lengths: list[int], capacities: tuple[int, ...] = CAPACITIES) ->
             if not open_by_room[room]:
                 rooms ^= 1 << room
         else:
-            room = min((c for c in capacities if c >= size), key=lambda c: sequence_cost(c) / c)
+            room = min((c for c in capacities if c >= size), key=lambda c: cost_per_token(c, size))
             sequence = len(contents)
             contents.append([])
         contents[sequence].append(piece)
         open_by_room[room - size].append(sequence)
         rooms |= 1 << (room - size)
-    return [(min(c for c in capacities if c >= sum(lengths[k] for k in pieces)), pieces) for pieces in contents]
-
+    return [(shrunk(sum(lengths[k] for k in pieces)), pieces) for pieces in contents]
 
-def token_lengths(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_tokens): words of each text and one end."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_bytes(batch["text"])
-            counts = [np.diff(word_spans(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])[2]) for a, b in slices(offsets)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.concatenate([np.empty(0, np.int64), *counts]) + 1)],
-                                             ["doc_id", "n_tokens"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, n_tokens long")
+def token_lengths(docs: DataFrame, model_file: str) -> DataFrame:
+    """(doc_id, n_tokens): the tokens of each text under ``model_file``, and one
+    for its end.  A null text holds nothing."""
+    counted = count_tokens(docs.select(F.col("doc_id").cast("long"), "text"), model_file)
+    return counted.select("doc_id", F.when(F.col("text").isNull(), F.lit(0)).otherwise(F.col("n_tokens") + 1).alias("n_tokens"))
 
 
 def pack_documents(lengths: DataFrame, capacities: tuple[int, ...] = CAPACITIES) -> DataFrame:
@@ -98,5 +125,5 @@ def pack_documents(lengths: DataFrame, capacities: tuple[int, ...] = CAPACITIES)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1,024 to 8,192 words."""
-    return pack_documents(token_lengths(read_corpus_table(spark, data_dir, "documents")))
+    """All documents packed into sequences of 1,024 to 8,192 tokens."""
+    return pack_documents(token_lengths(read_corpus_table(spark, data_dir, "documents"), default_model_file()))

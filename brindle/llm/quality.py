@@ -143,6 +143,8 @@ def fit_additive_model(features: np.ndarray, labels: np.ndarray, turns: int = 15
              for x in features.T]
     share = (labels.sum() + 1) / (len(labels) + 2)
     model = AdditiveModel(edges, float(np.log(share / (1 - share))), [np.zeros(len(e) + 1) for e in edges])
+    if not len(labels):
+        return model    # nothing to learn from: every text gets one half
     at, total = model.bins(features), np.full(len(labels), model.base)
 
     def pull() -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brindle.llm.corpus import packed_texts, read_corpus_table, saved, unpacked
+from brindle.llm.corpus import packed_texts, read_corpus_table, saved, unpacked, unused_name
 from brindle.llm.words import mix
 
 MIN_CHARS = 30      # shorter lines only go if they equal an earlier one
@@ -350,12 +350,14 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits
                .where(F.col("near").isNotNull() | (place != F.col("place")))
                .groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")).agg(F.collect_set("number").alias("_gone")))
     docs = docs.drop("n_lines", "n_removed")
+    own_id, tag, gone_lines, own_tag = (unused_name(docs, c) for c in ("_id", "_tag", "_gone", "_own_tag"))
+    removed = removed.toDF(own_id, tag, gone_lines)
     names = docs.columns
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, kept = [], []
-            for blob, gone in zip(batch["text"].to_pylist(), batch["_gone"].to_pylist()):
+            for blob, gone in zip(batch["text"].to_pylist(), batch[gone_lines].to_pylist()):
                 found = unpacked(blob)
                 parts = [] if found is None else found.split("\n")
                 counts.append((len(parts), len(gone or ())))
@@ -368,10 +370,10 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits
                 [*columns, *(pa.array([c[k] for c in counts], pa.int64()) for k in (0, 1))],
                 [*names, "n_lines", "n_removed"])
 
-    joined = packed_texts(docs.withColumn("_own_tag", F.xxhash64("text"))).join(
-        removed, (F.col("doc_id").cast("long") == F.col("_id")) & (F.col("_own_tag") == F.col("_tag")), "left")
+    joined = packed_texts(docs.withColumn(own_tag, F.xxhash64("text"))).join(
+        removed, (F.col("doc_id").cast("long") == F.col(own_id)) & (F.col(own_tag) == F.col(tag)), "left")
     kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
-    return joined.drop("_id", "_tag", "_own_tag").mapInArrow(keep, ", ".join([*kinds, "n_lines long", "n_removed long"]))
+    return joined.drop(own_id, tag, own_tag).mapInArrow(keep, ", ".join([*kinds, "n_lines long", "n_removed long"]))
 
 
 def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brindle.llm.corpus import read_corpus_table
+from brindle.llm.corpus import read_corpus_table, unused_name
 
 # The syntax tree that Python's own regular expressions are compiled from.
 _parse = re._parser.parse
@@ -145,13 +145,14 @@ def rule_spans(text: Column, rule: SecretRule) -> Column:
 def find_secrets(docs: DataFrame, rules: list[SecretRule]) -> DataFrame:
     """``docs`` (doc_id, text) with ``found``: an array of (start, kind, end)
     per rule, in the order of ``rules``.  A null text holds no secret.  Rows
-    that share an id are searched one by one."""
-    candidates = rule_candidates(docs.select("doc_id", "text"), rules).withColumnRenamed("doc_id", "_id")
-    joined = docs.join(candidates, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    that share an id are searched one by one.  A column ``found`` is replaced."""
+    own_id, kinds = unused_name(docs, "_id"), unused_name(docs, "kinds")
+    candidates = rule_candidates(docs.select("doc_id", "text"), rules).toDF(own_id, kinds)
+    joined = docs.join(candidates, F.col("doc_id").eqNullSafe(F.col(own_id)), "left")
     text, none = F.coalesce("text", F.lit("")), F.array().cast("array<struct<start:int,kind:string,end:int>>")
-    spans = [F.when(F.array_contains("kinds", rule.kind), rule_spans(text, rule)).otherwise(none)
+    spans = [F.when(F.array_contains(kinds, rule.kind), rule_spans(text, rule)).otherwise(none)
              if all(trigram_query(rule.pattern)) else rule_spans(text, rule) for rule in rules]
-    return joined.withColumn("found", F.array(*spans)).drop("_id", "kinds")
+    return joined.withColumn("found", F.array(*spans)).drop(own_id, kinds)
 
 
 def joined_spans(found: Column, kinds: list[str]) -> Column:

@@ -12,7 +12,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import ahocorasick
 import pandas as pd
@@ -24,6 +25,7 @@ from brindle.llm.corpus import read_corpus_table
 
 SPACE = "▁"
 CACHED_CHUNKS = 500_000
+SLICE_CHARS = 1 << 22    # characters of texts whose chunks are looked up together
 _CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
@@ -35,7 +37,7 @@ def read_pieces(model_file: str) -> list[tuple[str, float]]:
 
 
 class TokenCounter(dict):
-    """Numbers of tokens by chunk of text, computed when first asked for.
+    """Numbers of tokens by chunk of text, computed when first needed.
 
     A chunk is a run of spaces with the characters after it; no piece reaches
     from one chunk into the next, so their counts add up."""
@@ -50,43 +52,81 @@ class TokenCounter(dict):
         self.automaton.make_automaton()
         self.unknown = min((score for _, score in pieces), default=0.0) - 10
 
-    def __missing__(self, chunk: str) -> int:
-        best, counts, single = array("f", [0.0]) * (len(chunk) + 1), [0] * (len(chunk) + 1), array("f", [0.0])
-        ending: list[list[tuple[int, float]]] = [[] for _ in chunk]
-        for end, piece in self.automaton.iter(chunk):
-            ending[end].append(piece)
-        for end, pieces in enumerate(ending, 1):
-            top, count = None, 0
-            # Longest first, which is the order of their starts.
-            for size, score in sorted(pieces, reverse=True):
-                single[0] = best[end - size] + score
+    def learn(self, chunks: set[str]) -> None:
+        """Count the tokens of new chunks, in order, so that each goes on from
+        the characters it shares with the one before."""
+        best, counts, single, before = array("f", [0.0]), [0], array("f", [0.0]), ""
+        for chunk in sorted(chunks):
+            grown = len(chunk) + 1 - len(best)
+            best.extend([0.0] * grown)
+            counts.extend([0] * grown)
+            same = 0
+            for a, b in zip(chunk, before):
+                if a != b:
+                    break
+                same += 1
+            done, top, count, size = same, None, 0, 0
+            # Pieces come by their end, the longest first, which is the order of their starts.
+            for end, piece in chain(self.automaton.iter(chunk), ((len(chunk), None),)):
+                if end < same:
+                    continue
+                while done < end:
+                    if size != 1:
+                        # No piece is this character alone, so it may stand for its bytes.
+                        single[0] = best[done] + self.unknown
+                        if top is None or single[0] > top:
+                            top, count = single[0], counts[done] + len(chunk[done].encode())
+                    done += 1
+                    best[done], counts[done], top, size = top, count, None, 0
+                if end == len(chunk):
+                    break
+                size, score = piece
+                single[0] = best[end + 1 - size] + score
                 if top is None or single[0] > top:
-                    top, count = single[0], counts[end - size] + 1
-            if not pieces or min(pieces)[0] > 1:
-                single[0] = best[end - 1] + self.unknown
-                if top is None or single[0] > top:
-                    top, count = single[0], counts[end - 1] + len(chunk[end - 1].encode())
-            best[end], counts[end] = top, count
-        if len(self) >= CACHED_CHUNKS:
-            self.clear()
-        self[chunk] = counts[-1]
-        return counts[-1]
+                    top, count = single[0], counts[end + 1 - size] + 1
+            self[chunk], before = counts[done], chunk
+
+    def count_all(self, texts: Iterable[str | None]) -> list[int]:
+        """Tokens of whole texts; an empty or null one has none."""
+        found: list[int] = []
+        waiting: list[list[str]] = []
+        size = 0
+
+        def settle() -> None:
+            new = set(chain.from_iterable(waiting)).difference(self)
+            if len(self) + len(new) > CACHED_CHUNKS:
+                self.clear()
+                new = set(chain.from_iterable(waiting))
+            self.learn(new)
+            found.extend(sum(map(self.__getitem__, chunks)) for chunks in waiting)
+            waiting.clear()
+
+        for text in texts:
+            waiting.append(_CHUNK.findall(SPACE + text.replace(" ", SPACE)) if text else [])
+            size += len(text or "")
+            if size > SLICE_CHARS:
+                settle()
+                size = 0
+        settle()
+        return found
+
 
-    def count(self, text: str | None) -> int:
-        """Tokens of a whole text; an empty or null one has none."""
-        return sum(map(self.__getitem__, _CHUNK.findall(SPACE + text.replace(" ", SPACE)))) if text else 0
+def default_model_file() -> str:
+    """The 32,000 pieces in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
 def count_tokens(docs: DataFrame, model_file: str, count_col: str = "n_tokens") -> DataFrame:
     """``docs`` with the number of tokens of each ``text`` under the pieces and
-    scores of ``model_file``, read as a unigram model with byte fallback."""
+    scores of ``model_file``, read as a unigram model with byte fallback (0 for a
+    null text).  A column named ``count_col`` is replaced."""
     pieces = docs.sparkSession.sparkContext.broadcast(read_pieces(model_file))
 
     @F.pandas_udf("long")
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = TokenCounter(pieces.value)
         for text in texts:
-            yield text.map(counter.count).astype("int64")
+            yield pd.Series(counter.count_all(text), dtype="int64")
 
     return docs.withColumn(count_col, count("text"))
 
@@ -94,5 +134,5 @@ def count_tokens(docs: DataFrame, model_file: str, count_col: str = "n_tokens")
 def document_token_counts(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """doc_id and n_tokens of every document.  ``model_file`` defaults to the
     32,000 pieces in the folder that TOKENIZER_DIR names."""
-    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return count_tokens(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), model_file).drop("text")
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs, model_file or default_model_file()).drop("text")

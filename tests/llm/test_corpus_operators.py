@@ -12,12 +12,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from brindle.llm.components import connected_components
 from brindle.llm.decontamination import benchmark_matches
 from brindle.llm.language_model import TEST, TRAIN, TUNE, score_texts
 from brindle.llm.near_duplicates import near_duplicate_components
-from brindle.llm.packing import pack_documents, pack_pieces, sequence_cost
+from brindle.llm.packing import CAPACITIES, pack_documents, pack_pieces, sequence_cost, token_lengths
 from brindle.llm.quality import fit_additive_model, score_quality, text_features
 from brindle.llm.repeated_lines import remove_repeated_lines, within_edits
 from brindle.llm.repeated_passages import remove_repeated_passages
@@ -308,6 +309,28 @@ def test_several_lengths_cost_less_than_one():
     assert sum(lengths) > 0.99 * sum(c for c, _ in several)
 
 
+def _plain_best_fit(lengths: list[int]) -> float:
+    """Cost if the length that is cheapest when full is always opened."""
+    filled: list[list[int]] = []
+    for size in sorted(lengths, reverse=True):
+        fitting = [s for s in filled if s[0] - s[1] >= size]
+        if fitting:
+            min(fitting, key=lambda s: s[0] - s[1])[1] += size
+        else:
+            filled.append([min((c for c in CAPACITIES if c >= size), key=lambda c: sequence_cost(c) / c), size])
+    return sum(sequence_cost(min(c for c in CAPACITIES if c >= used)) for _, used in filled)
+
+
+def test_longer_sequences_are_opened_where_they_fill_better():
+    rng = random.Random(5)
+    cases = [[600] * 300, [700] * 50 + [300] * 20, [rng.choice([550, 900, 1300]) for _ in range(400)],
+             [rng.randint(1, 8192) for _ in range(400)], [5000, 3000], [1500]]
+    costs = [(sum(sequence_cost(c) for c, _ in pack_pieces(x)), _plain_best_fit(x)) for x in cases]
+    assert all(cost <= plain for cost, plain in costs) and costs[0][0] < 0.7 * costs[0][1]
+    # Three pieces fill a sequence of 2,048; the last one alone is cut down to 1,024.
+    assert sorted(c for c, _ in pack_pieces([600] * 4)) == [1024, 2048]
+
+
 def test_quality_model_learns_and_scores_odd_texts(docs, rows, empty):
     import pyarrow as pa
 
@@ -324,11 +347,12 @@ def test_quality_model_learns_and_scores_odd_texts(docs, rows, empty):
     assert score_quality(empty, model).count() == 0
 
 
-def test_token_counts_equal_the_tokenizer(spark, tmp_path):
+def test_token_counts_equal_the_tokenizer(spark, tmp_path, monkeypatch):
     import os
 
     import sentencepiece
 
+    from brindle.llm import token_counts
     from brindle.llm.token_counts import TokenCounter, read_pieces
 
     if "TOKENIZER_DIR" not in os.environ:
@@ -342,5 +366,14 @@ def test_token_counts_equal_the_tokenizer(spark, tmp_path):
     counter = TokenCounter(read_pieces(path))
     rng = random.Random(2)
     texts = ["", " ", "a  b", "Hello world!", "ñandú 😀\nnew  line", *(" ".join(_words(rng, 30)) for _ in range(50))]
-    assert [counter.count(t) for t in texts] == [len(tokenizer.encode(t)) for t in texts]
-    assert counter.count(None) == 0
+    expected = [len(tokenizer.encode(t)) for t in texts]
+    assert counter.count_all(texts) == expected
+    monkeypatch.setattr(token_counts, "SLICE_CHARS", 50)
+    monkeypatch.setattr(token_counts, "CACHED_CHUNKS", 9)
+    assert TokenCounter(read_pieces(path)).count_all([*texts, None]) == [*expected, 0]
+    rows = spark.createDataFrame([*enumerate(texts), (None, None)], "doc_id long, text string").withColumn("n_tokens", F.lit("clash"))
+    counted = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(rows, path).collect()}
+    assert counted == {**dict(enumerate(expected)), None: 0}
+    lengths = {r.doc_id: r.n_tokens for r in token_lengths(rows, path).collect()}
+    assert lengths == {**{k: n + 1 for k, n in enumerate(expected)}, None: 0}
+    assert pack_documents(token_lengths(rows.limit(0), path)).count() == 0
