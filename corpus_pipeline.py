@@ -15,6 +15,7 @@ from brindle.llm.near_duplicates import near_duplicate_components
 from brindle.llm.packing import pack_documents, token_lengths
 from brindle.llm.quality import learn_quality, score_quality
 from brindle.llm.repeated_lines import remove_repeated_lines
+from brindle.llm.token_counts import default_model_file
 
 MIN_QUALITY = 0.3
 
@@ -47,7 +48,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into training sequences."""
-    return pack_documents(token_lengths(docs))
+    return pack_documents(token_lengths(docs, default_model_file()))
 
 
 STAGES = [
