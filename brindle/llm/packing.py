@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brindle.llm.corpus import read_corpus_table
+from brindle.llm.corpus import read_corpus_table, saved
 from brindle.llm.token_counts import count_tokens, default_model_file
 
 CAPACITIES = (1024, 2048, 4096, 8192)
@@ -100,7 +100,8 @@ def pack_documents(lengths: DataFrame, capacities: tuple[int, ...] = CAPACITIES)
     cut into pieces; every token is in exactly one sequence.  Rows with a null
     or no length hold nothing; rows without an id, or with a repeated one, are
     packed like others."""
-    lengths = lengths.select("doc_id", "n_tokens").where("n_tokens > 0")
+    # Written once, since counting tokens costs far more than packing them.
+    lengths = saved(lengths.select("doc_id", "n_tokens"), "packing").where("n_tokens > 0")
     largest, total = max(capacities), lengths.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(largest).cast("long")))
     pieces = (lengths.withColumn("start", start).select(
