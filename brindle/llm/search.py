@@ -65,33 +65,37 @@ def search_texts(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     terms = counted.where("word IS NOT NULL").select("query_id", "word", "n")
     parts = -(-terms.count() // QUERY_TERMS) or 1
     part = F.pmod(F.xxhash64("query_id"), F.lit(parts))
-    found = reduce(DataFrame.union, [
-        _search(docs, terms.where(part == p).toArrow(), n_docs, mean, k) for p in range(parts)])
+    # One part after the other, so that only one is in memory.
+    found = reduce(DataFrame.union, [_search(docs, terms.where(part == p), n_docs, mean, k) for p in range(parts)])
     found = found.groupBy("query_id", "doc_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "doc_id", "score")
 
 
-def _search(docs: DataFrame, terms: pa.Table, n_docs: int, mean: float, k: int) -> DataFrame:
+def _search(docs: DataFrame, query_terms: DataFrame, n_docs: int, mean: float, k: int) -> DataFrame:
+    """(query_id, doc_id, score): the best ``k`` documents of each batch, saved."""
+    terms = query_terms.toArrow()
     ids, words = terms["query_id"].to_numpy(), terms["word"].to_numpy().view(np.uint64)
     order = np.lexsort((words, ids))
     queries, starts = np.unique(ids[order], return_index=True)
+    distinct, word = np.unique(words[order], return_inverse=True)
     shared = docs.sparkSession.sparkContext.broadcast(
-        (queries, np.append(starts, len(order)), words[order], idf(n_docs, terms["n"].to_numpy()[order])))
+        (queries, np.append(starts, len(order)), distinct, word.astype(np.int32), idf(n_docs, terms["n"].to_numpy()[order])))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, starts, words, weights = shared.value
+        queries, starts, distinct, word, weights = shared.value
         needed = np.zeros(len(queries))
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             index = BlockMaxIndex(*_all_words(batch["text"]), mean)
+            places = index.places(distinct)
             # So many rows of one id at most: k times as many rows hold k documents.
             repeats = int(np.unique(ids, return_counts=True)[1].max(initial=1))
             rows = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
             for q in range(len(queries)) if len(ids) else ():
                 span = slice(starts[q], starts[q + 1])
-                at, scores = index.top(words[span], weights[span], k * repeats, needed[q])
+                at, scores = index.top(places[word[span]], weights[span], k * repeats, needed[q])
                 order = np.lexsort((ids[at], -scores))
                 # The first row of each id has its best score.
                 order = order[np.sort(np.unique(ids[at][order], return_index=True)[1])[:k]]
@@ -102,7 +106,9 @@ def _search(docs: DataFrame, terms: pa.Table, n_docs: int, mean: float, k: int)
                 rows.append((np.full(len(at), queries[q]), ids[at], scores))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], ["query_id", "doc_id", "score"])
 
-    return docs.mapInArrow(search, "query_id long, doc_id long, score double")
+    found = saved(docs.mapInArrow(search, "query_id long, doc_id long, score double"), "search")
+    shared.unpersist()
+    return found
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
