@@ -2,8 +2,8 @@
 
 A line cut into one segment more than the edits allowed keeps a segment
 unchanged under them.  Keys taken at and around each segment, counted from both
-ends of the line, bring lines together that share one.  These are verified with
-a bit-parallel edit distance that only follows the diagonals within reach.
+ends of the line, bring lines together that share one.  Those whose letters are
+alike enough are verified with a bit-parallel edit distance that only follows the diagonals within reach.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +76,8 @@ def _shifts(i: int, width: int) -> tuple[list[int], int]:
 def segment_keys(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, min_chars: int,
                  max_edits: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Keys of lines (ranges of character codes), and the index of each key's
-    line.  Lines within the edits allowed share a key.
+    line.  Lines within the edits allowed share a key, whose last four bits are
+    the number of these edits (15 for more).
 
     With e edits and e + 1 segments, counted from both ends of the line, one
     segment is unchanged and has no more edits on its outer side than segments."""
@@ -95,11 +97,63 @@ def segment_keys(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, min_ch
             for shift in shifts:
                 a = last - (i + 1) * width + shift if from_end else first + i * width + shift
                 fits = (a >= first) & (a + size <= last)
-                keys.append(hashed(a[fits], a[fits] + size) ^ label)
+                keys.append((hashed(a[fits], a[fits] + size) ^ label) & ~np.uint64(15) | np.uint64(min(edits, 15)))
                 owners.append(lines[fits])
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def letter_signs(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How often characters of eight kinds occur in each line, modulo 16: four
+    bits each of a 32-bit number."""
+    signs = np.zeros(len(starts), np.uint32)
+    for kind in range(8):
+        n = np.concatenate([[0], np.cumsum(codes & 7 == kind)])
+        signs |= ((n[ends] - n[starts]) & 15).astype(np.uint32) << np.uint32(4 * kind)
+    return signs
+
+
+def sign_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least sum of differences between the counts behind two signs.  All
+    eight are subtracted at once; an edit adds two at most."""
+    top, low = np.uint32(0x88888888), np.uint32(0x0F0F0F0F)
+    apart = ((a | top) - (b & ~top)) ^ ((a ^ ~b) & top)
+    behind = (apart & top) >> np.uint32(3)
+    apart = (apart ^ behind * np.uint32(15)) + behind
+    return ((apart & low) + (apart >> np.uint32(4) & low)) * np.uint32(0x01010101) >> np.uint32(24)
+
+
+def _with_partner(key: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Whether each line can be near another one of its key, by their signs.
+    ``key`` is sorted.  Lines of keys with over ``BLOCK`` lines all stay."""
+    new = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+    size = np.diff(np.append(new, len(key)))
+    ends, stays = np.repeat(new + size, size), np.repeat(size > BLOCK, size)
+    signs, edits = (line >> np.uint64(32)).astype(np.uint32), (key & np.uint64(15)).astype(np.uint32)
+    most = np.where(edits == 15, 255, 2 * edits)
+    at, step = np.flatnonzero(~stays), 1
+    while len(at := at[at + step < ends[at]]):
+        open_ = at[~(stays[at] & stays[at + step])]
+        near = open_[sign_distance(signs[open_], signs[open_ + step]) <= most[open_]]
+        stays[near] = stays[near + step] = True
+        step += 1
+    return stays
+
+
+def _pack_keys(keys: np.ndarray, lines: np.ndarray) -> bytes:
+    """Keys of 40 bits, by the bytes of their differences, and their lines."""
+    order = np.argsort(keys)
+    steps = np.diff(keys[order], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)[:, :5]
+    return zstandard.compress(steps.T.tobytes() + lines[order].tobytes(), 1)
+
+
+def _unpack_keys(blob: bytes) -> tuple[np.ndarray, np.ndarray]:
+    found = np.frombuffer(zstandard.decompress(blob), np.uint8)
+    n = len(found) // 13
+    steps = np.zeros((n, 8), np.uint8)
+    steps[:, :5] = found[:5 * n].reshape(5, n).T
+    return np.cumsum(steps.view(np.uint64)[:, 0], dtype=np.uint64), np.frombuffer(found[5 * n:].tobytes(), np.uint64)
+
+
 def within_edits(a: np.ndarray, a_size: np.ndarray, b: np.ndarray, b_size: np.ndarray, max_edits: int) -> np.ndarray:
     """Whether each pair of rows is within ``max_edits`` insertions, deletions
     and replacements.  ``a`` and ``b`` hold a line's character codes per row.
@@ -156,24 +210,32 @@ def _lines(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         first = last
 
 
+def _names(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's hash, and its sign: letter counts, then half of the hash."""
+    line = _hasher(codes)(starts, ends)
+    return line, letter_signs(codes, starts, ends).astype(np.uint64) << np.uint64(32) | line & np.uint64(0xFFFFFFFF)
+
+
 def _line_table(docs: DataFrame) -> DataFrame:
-    """(line, doc_id, tag, number) of every line that isn't blank."""
+    """(line, letters, doc_id, tag, number) of every line that isn't blank."""
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for codes, starts, ends, owner, number in _lines(batch["text"].to_pylist()):
                 inked = np.append(0, np.cumsum(codes > 32))
                 filled = inked[ends] > inked[starts]
                 at = pa.array(owner[filled])
+                line, sign = _names(codes, starts[filled], ends[filled])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_hasher(codes)(starts[filled], ends[filled]).view(np.int64)), batch["doc_id"].take(at),
-                     batch["tag"].take(at), pa.array(number[filled], pa.int32())], ["line", "doc_id", "tag", "number"])
+                    [pa.array(line.view(np.int64)), pa.array((sign >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                     batch["doc_id"].take(at), batch["tag"].take(at), pa.array(number[filled], pa.int32())],
+                    ["line", "letters", "doc_id", "tag", "number"])
 
-    return docs.where("text IS NOT NULL").mapInArrow(lines, "line long, doc_id long, tag long, number int")
+    return docs.where("text IS NOT NULL").mapInArrow(lines, "line long, letters int, doc_id long, tag long, number int")
 
 
 def _meeting_lines(docs: DataFrame, n_lines: int, min_chars: int, max_edits: int | None) -> DataFrame:
-    """(key, line, size): the lines that share a key, and how many share it.
-    Near lines share most of their keys; each set of lines is kept once a part.
+    """(key, sign, size): the lines that share a key with one of similar letters,
+    by their signs, and how many of them share it.  Near lines share most of their keys; each set of lines is kept once a part.
 
     Keys are exchanged in one block for each slice of texts and part of the keys."""
     parts = -(-n_lines * LINE_KEYS // PART_KEYS) or 1
@@ -182,58 +244,65 @@ def _meeting_lines(docs: DataFrame, n_lines: int, min_chars: int, max_edits: int
         for batch in batches:
             for codes, starts, ends, _, _ in _lines(batch["text"].to_pylist()):
                 long = ends - starts >= min_chars
-                line, once = np.unique(_hasher(codes)(starts[long], ends[long]), return_index=True)
+                line, once = np.unique(_names(codes, starts[long], ends[long])[1], return_index=True)
                 found, owner = segment_keys(codes, starts[long][once], ends[long][once], min_chars, max_edits)
-                part = (found % np.uint64(parts)).astype(np.int32)
+                part = ((found >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
                 order = np.argsort(part, kind="stable")
-                pairs, cuts = np.column_stack([found, line[owner]])[order], np.searchsorted(part[order], np.arange(parts + 1))
+                cuts = np.searchsorted(part[order], np.arange(parts + 1))
+                found, line = found[order] & np.uint64((1 << 40) - 1), line[owner[order]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), pa.array(
-                    [pairs[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], ["part", "pairs"])
+                    [_pack_keys(found[a:b], line[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())], ["part", "pairs"])
 
     def meet(table: pa.Table) -> pa.Table:
-        pairs = np.concatenate([np.frombuffer(x, np.uint64) for x in table["pairs"].to_pylist()]).reshape(-1, 2)
-        pairs = pairs[np.argsort(pairs[:, 0])]
-        same = pairs[1:, 0] == pairs[:-1, 0]
-        pairs = pairs[np.append(same, False) | np.append(False, same)] if len(pairs) else pairs
-        key, line = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))].T
+        key, line = map(np.concatenate, zip(*(_unpack_keys(x.as_py()) for x in table["pairs"])))
+        order = np.argsort(key)
+        key, line = key[order], line[order]
+        same = key[1:] == key[:-1]
+        shared = np.append(same, False) | np.append(False, same) if len(key) else np.zeros(0, dtype=bool)
+        key, line = key[shared], line[shared]
+        order = np.lexsort((line, key))
+        key, line = key[order], line[order]
         new = np.append(True, (key[1:] != key[:-1]) | (line[1:] != line[:-1]))[:len(key)]
         key, line = key[new], line[new]
+        near = _with_partner(key, line)
+        key, line = key[near], line[near]
         start = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
         size = np.diff(np.append(start, len(key)))
         sets = np.add.reduceat(mix(line), start) if len(key) else line
         kept = np.zeros(len(start), dtype=bool)
         kept[np.unique(sets, return_index=True)[1]] = True
         kept = np.repeat(kept & (size > 1), size)
-        return pa.table({"key": key[kept].view(np.int64), "line": line[kept].view(np.int64), "size": np.repeat(size, size)[kept]})
+        return pa.table({"key": key[kept].view(np.int64), "sign": line[kept].view(np.int64), "size": np.repeat(size, size)[kept]})
 
     return docs.where("text IS NOT NULL").select("text").mapInArrow(keys, "part int, pairs binary").groupBy("part").applyInArrow(
-        meet, "key long, line long, size long")
+        meet, "key long, sign long, size long")
 
 
 def _near_repeats(met: DataFrame, first: DataFrame, texts: DataFrame, max_edits: int | None) -> DataFrame:
     """Lines (line) within the edits allowed of a line that comes first earlier.
 
-    ``met`` has the lines that share a key, ``first`` line and place (of its
-    first occurrence)."""
+    ``met`` has the lines that share a key, by their signs, ``first`` line,
+    letters and place (of its first occurrence)."""
+    sign = F.shiftleft(F.col("letters").cast("long"), 32).bitwiseOR(F.col("line").bitwiseAND(F.lit(0xFFFFFFFF)))
     # The texts of the lines that met, taken from where each comes first.
-    wanted = (met.select("line").distinct().join(first.select("line", "place"), "line")
-              .groupBy("place.doc_id", "place.tag").agg(F.collect_list(F.struct("place.number", "line", "place")).alias("lines")))
+    wanted = (met.select("sign").distinct().join(first.select("line", "place", sign.alias("sign")), "sign")
+              .groupBy("place.doc_id", "place.tag").agg(F.collect_list(F.struct("place.number", "line", "sign", "place")).alias("lines")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for blob, lines in zip(batch["text"].to_pylist(), batch["lines"].to_pylist()):
                 text = unpacked(blob).split("\n")
-                rows += [{"line": x["line"], "place": x["place"], "content": text[x["number"]]} for x in lines]
+                rows += [{"line": x["line"], "sign": x["sign"], "place": x["place"], "content": text[x["number"]]} for x in lines]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                ("line", pa.int64()), ("place", pa.struct([("doc_id", pa.int64()), ("tag", pa.int64()), ("number", pa.int32())])),
+                ("line", pa.int64()), ("sign", pa.int64()), ("place", pa.struct([("doc_id", pa.int64()), ("tag", pa.int64()), ("number", pa.int32())])),
                 ("content", pa.string())]))
 
     contents = texts.join(wanted, ["doc_id", "tag"]).dropDuplicates(["doc_id", "tag"]).select("text", "lines").mapInArrow(
-        cut, "line long, place struct<doc_id:long,tag:long,number:int>, content string")
+        cut, "line long, sign long, place struct<doc_id:long,tag:long,number:int>, content string")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     tasks = -(-met.count() // CELL_LINES) or 1
-    cells = (met.join(contents, "line").withColumn("own", F.pmod(F.xxhash64("line"), blocks).cast("int"))
+    cells = (met.join(contents, "sign").withColumn("own", F.pmod(F.xxhash64("line"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .withColumn("cell", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")))
              .select(F.pmod("cell", F.lit(tasks)).alias("task"), "cell", (F.col("own") == F.col("other")).alias("within"), "own",
@@ -343,7 +412,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits
     keys = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tag"))
     named = keys.where("doc_id IS NOT NULL")
     lines = saved(_line_table(named), "repeated_lines")
-    first = saved(lines.groupBy("line").agg(F.min(place).alias("place")), "repeated_lines")
+    first = saved(lines.groupBy("line").agg(F.min(place).alias("place"), F.min("letters").alias("letters")), "repeated_lines")
     met = saved(_meeting_lines(named, lines.count(), min_chars, max_edits), "repeated_lines")
     near = _near_repeats(met, first, packed_texts(keys), max_edits).withColumn("near", F.lit(True))
     removed = (lines.select("line", "doc_id", "tag", "number").join(first.select("line", "place").join(near, "line", "left"), "line")

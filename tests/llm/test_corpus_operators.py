@@ -20,7 +20,7 @@ from brindle.llm.language_model import TEST, TRAIN, TUNE, score_texts
 from brindle.llm.near_duplicates import near_duplicate_components
 from brindle.llm.packing import CAPACITIES, pack_documents, pack_pieces, sequence_cost, token_lengths
 from brindle.llm.quality import fit_additive_model, score_quality, text_features
-from brindle.llm.repeated_lines import remove_repeated_lines, within_edits
+from brindle.llm.repeated_lines import letter_signs, remove_repeated_lines, sign_distance, within_edits
 from brindle.llm.repeated_passages import remove_repeated_passages
 from brindle.llm.search import search_texts
 from brindle.llm.secrets import BASE_RULES, find_secrets, trigram_query
@@ -377,3 +377,20 @@ def test_token_counts_equal_the_tokenizer(spark, tmp_path, monkeypatch):
     lengths = {r.doc_id: r.n_tokens for r in token_lengths(rows, path).collect()}
     assert lengths == {**{k: n + 1 for k, n in enumerate(expected)}, None: 0}
     assert pack_documents(token_lengths(rows.limit(0), path)).count() == 0
+
+
+def test_letter_signs_never_tell_near_lines_apart():
+    def sign(line: str) -> np.ndarray:
+        codes = np.frombuffer(line.encode("utf-32-le"), np.uint32)
+        return letter_signs(codes, np.array([0]), np.array([len(codes)]))
+
+    draw = random.Random(5)
+    for _ in range(300):
+        line = [draw.choice("abcdefgh ijklmnopé") for _ in range(draw.randint(1, 200))]
+        other, edits = list(line), draw.randint(0, 8)
+        for _ in range(edits):
+            at = draw.randrange(len(other) + 1)
+            other[at:at + draw.randint(0, 1)] = draw.choice(["", "x", "b"])
+        assert sign_distance(sign("".join(line)), sign("".join(other)))[0] <= 2 * edits
+    # Sixteen letters of each of two kinds are as many as none, modulo 16.
+    assert sign_distance(sign("a" * 16 + "b" * 3), sign("c" * 2))[0] == 5
