@@ -234,8 +234,8 @@ def _line_table(docs: DataFrame) -> DataFrame:
 
 
 def _meeting_lines(docs: DataFrame, n_lines: int, min_chars: int, max_edits: int | None) -> DataFrame:
-    """(key, sign, size): the lines that share a key with one of similar letters,
-    by their signs, and how many of them share it.  Near lines share most of their keys; each set of lines is kept once a part.
+    """(key, sign, size): sets of lines that share a segment key with one of
+    similar letters, by their signs, and how many lines each has.  Near lines share most of their segment keys; ``key`` stands for the set, so that it is kept once.
 
     Keys are exchanged in one block for each slice of texts and part of the keys."""
     parts = -(-n_lines * LINE_KEYS // PART_KEYS) or 1
@@ -272,10 +272,10 @@ def _meeting_lines(docs: DataFrame, n_lines: int, min_chars: int, max_edits: int
         kept = np.zeros(len(start), dtype=bool)
         kept[np.unique(sets, return_index=True)[1]] = True
         kept = np.repeat(kept & (size > 1), size)
-        return pa.table({"key": key[kept].view(np.int64), "sign": line[kept].view(np.int64), "size": np.repeat(size, size)[kept]})
+        return pa.table({"key": np.repeat(mix(sets), size)[kept].view(np.int64), "sign": line[kept].view(np.int64), "size": np.repeat(size, size)[kept]})
 
     return docs.where("text IS NOT NULL").select("text").mapInArrow(keys, "part int, pairs binary").groupBy("part").applyInArrow(
-        meet, "key long, sign long, size long")
+        meet, "key long, sign long, size long").distinct()
 
 
 def _near_repeats(met: DataFrame, first: DataFrame, texts: DataFrame, max_edits: int | None) -> DataFrame:
