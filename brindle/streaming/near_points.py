@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brindle.operators.similarity import check_search_parameters, complete_codes, pairs_within
+from brindle.operators.collisions import BATCH_QUERIES, nearest_queries, query_batches
+from brindle.operators.similarity import check_search_parameters, complete_codes
 from brindle.plans.search import CODE_LENGTH
 from brindle.session import fresh_dir
 from brindle.sources.tables import read_table
@@ -37,10 +40,13 @@ def start_near_point_alerts(points: DataFrame, queries: DataFrame, out_dir: str,
     append = append_with_batch_id(out_dir)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice: for its keys and for its codes.
+        spark = batch.sparkSession
+        # The batch is read once for every few thousand queries.
         batch = batch.persist()
-        nearest = pairs_within(batch, queries, offset, alpha_m, code_length).groupBy("point_id").agg(
-            F.min(F.struct("radius", "query_id")).alias("best"))
+        near = [nearest_queries(batch, ids, codes, offset, alpha_m)
+                for ids, codes in query_batches(queries, max(1, 4 * BATCH_QUERIES // (offset + 1)))]
+        nearest = reduce(DataFrame.union, near, spark.createDataFrame([], "point_id long, query_id long, radius long")).groupBy(
+            "point_id").agg(F.min(F.struct("radius", "query_id")).alias("best"))
         append(nearest.select("point_id", "best.query_id", "best.radius"), batch_id)
         batch.unpersist()
 
