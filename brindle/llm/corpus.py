@@ -31,13 +31,15 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
+def saved(df: DataFrame, job: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` to a new folder under the shared root and read it back.
 
     This cuts the lineage, and several later steps can scan the result without
-    computing it again, also after an executor is lost."""
+    computing it again, also after an executor is lost.  Readers hold thousands
+    of rows of a file in memory at once, so rows of megabytes need
+    ``rows_per_file`` (0: no limit)."""
     path = fresh_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

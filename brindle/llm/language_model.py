@@ -29,6 +29,7 @@ END = np.uint64(0x51ED270B35F1A3C6)  # stands for the end of a text among the wo
 SMOOTHING = 0.1
 TRAIN, TUNE, TEST = 0, 1, 2          # texts that are counted, counted but held out when weights are learned, only scored
 PART_TOKENS = 2_000_000              # tokens whose keys are added up together
+SLICES_PER_FILE = 8                  # slices, of some megabytes each, that a task reads at once
 RATIO_STEPS = 16                     # steps per doubling when pair estimates are tallied for the weights
 
 
@@ -153,7 +154,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     train_tokens, base_score (log10 probability from single words, add-0.1
     smoothed) and score (from words and pairs).  A null text is empty: only an
     end.  Rows that share an id, or have none, are scored one by one."""
-    slices = saved(encoded_slices(docs), "language_model")
+    slices = saved(encoded_slices(docs), "language_model", SLICES_PER_FILE)
     size = slices.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0)).alias("all"), F.coalesce(
         F.sum(F.when(F.col("role") != TEST, F.size("tokens"))), F.lit(0)).alias("train"), F.coalesce(
         F.sum(F.when(F.col("role") == TRAIN, F.size("tokens"))), F.lit(0)).alias("kept")).first()

@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brindle.llm import spelling
+from brindle.llm.corpus import saved
 from brindle.llm.exact_copies import add_to_summary, document_copies, frequent_values, label_copies, remove_copies
 from brindle.llm.spelling import document_spelling_variants, last_forms, near_words, spelling_variants, trie_paths
 from brindle.llm.target_sampling import (bit_planes, crc32_words, documents_like_benchmark, draw_like_target, gain_sums)
@@ -197,3 +198,8 @@ def test_queries_over_the_tables(spark, data_root):
     words = {r.word: r.n for r in document_spelling_variants(spark, folder).collect()}
     runs = Counter(w for r in docs for w in re.findall("[a-zÀ-ÿ]+", re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "")))
     assert words == {w: n for w, n in runs.items() if n >= 5 and len(w) >= 6}
+
+
+def test_rows_of_megabytes_are_saved_in_small_files(spark):
+    kept = saved(spark.range(10).coalesce(1), "words_and_copies", rows_per_file=4)
+    assert len(kept.inputFiles()) == 3 and kept.count() == 10
