@@ -43,14 +43,20 @@ def has_direction(vec: Column, dim: int) -> Column:
     return is_complete_vector(vec, dim) & finite & F.exists(vec, lambda x: x != 0)
 
 
+def _divided(vec: Column, by: Column) -> Column:
+    """``vec`` with its elements divided by ``by``, which is computed once per
+    vector and not once per element."""
+    return F.transform(F.array(F.struct(vec.alias("vec"), by.alias("by"))),
+                       lambda row: F.transform(row["vec"], lambda x: x / row["by"]))[0]
+
+
 def unit_vectors(vectors: DataFrame, dim: int, id_col: str, vec_col: str = "vec") -> DataFrame:
     """(id, unit): the valid vectors scaled to length 1, each id once."""
+    valid = vectors.filter(has_direction(F.col(vec_col), dim)).select(id_col, F.col(vec_col).alias("unit"))
     # Dividing by the largest element first keeps the squares in range.
-    largest = F.array_max(F.transform(vec_col, F.abs))
-    scaled = vectors.filter(has_direction(F.col(vec_col), dim)).select(
-        id_col, F.transform(vec_col, lambda x: x / largest).alias("scaled"))
-    length = norm(F.col("scaled"))
-    return scaled.select(id_col, F.transform("scaled", lambda x: x / length).alias("unit")).dropDuplicates([id_col])
+    largest = F.array_max(F.transform("unit", F.abs))
+    return (valid.dropDuplicates([id_col]).withColumn("unit", _divided(F.col("unit"), largest))
+            .withColumn("unit", _divided(F.col("unit"), norm(F.col("unit")))))
 
 
 def save_hash_functions(spark: SparkSession, folder: str, n: int, dim: int, width: float | None = None,
@@ -188,7 +194,8 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, dim: int, k: int, f
     go to the smaller id.
 
     Every query meets every vector.  ``QUERY_BLOCK`` queries at a time are sent
-    to all tasks, and their result is written to ``folder`` before the next."""
+    to all tasks, and their result is written to ``folder`` before the next.  The
+    unit vectors stay in ``folder``/vectors."""
     units = materialize(unit_vectors(vectors, dim, "vec_id"), f"{folder}/vectors")
     found = [units.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, cosine double")]
     for n, rows in enumerate(batched(unit_vectors(queries, dim, "query_id").toLocalIterator(), QUERY_BLOCK)):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +102,17 @@ def test_codes_follow_the_saved_functions(spark, scratch):
         assert r.hashes == np.floor((directions @ lengths[r.vec_id] + offsets) / width).astype(int).tolist()
 
 
+def test_scaling_takes_time_in_proportion_to_the_length(spark):
+    wide = np.random.default_rng(3).standard_normal((4, 20_000))
+    vectors = spark.createDataFrame(list(enumerate(wide.tolist())), "vec_id long, vec array<double>")
+    start = time.monotonic()
+    found = {r.vec_id: r.unit for r in unit_vectors(vectors, 20_000, "vec_id").collect()}
+    # Computing a vector's length anew for each element would take minutes.
+    assert time.monotonic() - start < 20
+    for k, row in enumerate(wide):
+        assert np.allclose(found[k], row / np.linalg.norm(row))
+
+
 def test_neighbour_jobs_over_the_tables(spark, sf001, scratch):
     exact = exact_neighbours(read_table(spark, sf001, "dense_vectors"), read_table(spark, sf001, "vector_queries"), 32, 10, scratch + "/run")
     best = {q: {r.vec_id: r.cosine for r in rows} for q, rows in _lists(exact.collect()).items()}
