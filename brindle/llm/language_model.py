@@ -92,7 +92,7 @@ def corpus_counts(slices: DataFrame, parts: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, role in enumerate(batch["role"].to_pylist()):
-                keys, n, *_ = _keys(batch, row)
+                keys, n = _keys(batch, row)[:2]
                 part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
                 cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64)).astype(np.int32)
                 lists = [pa.ListArray.from_arrays(pa.array(cuts), pa.array(x)) for x in (

@@ -24,6 +24,8 @@ from brindle.llm.words import hash_words, slices, text_bytes, word_spans
 FEATURES = ["log_words", "word_length", "upper_share", "mark_share", "digit_share", "wide_share",
             "distinct_share", "repeat_share", "short_share", "bare_share", "line_words"]
 
+SLICE_BYTES = 1 << 19    # text whose features are counted at once, with some 100 bytes of memory per byte
+
 
 def _byte_class(chars: str) -> np.ndarray:
     table = np.zeros(256, dtype=bool)
@@ -44,7 +46,7 @@ def text_features(column: pa.Array) -> np.ndarray:
     characters, and how much its words vary.  Shares of nothing are 0."""
     data, offsets = text_bytes(column)
     parts = [np.empty((0, len(FEATURES)))]
-    for first, end in slices(offsets):
+    for first, end in slices(offsets, SLICE_BYTES):
         part, at = data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         starts, ends, rows = word_spans(part, at)
         hashes, docs = hash_words(part, starts, ends, lower=True), np.repeat(np.arange(end - first), np.diff(rows))

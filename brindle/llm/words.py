@@ -21,6 +21,8 @@ _LOWER[65:91] += 32
 
 # Texts are hashed in slices of about this many bytes, which bounds the memory of a task.
 SLICE_BYTES = 4 << 20
+# Hashing needs some 16 bytes per byte of text for a moment, so it takes this many bytes at a time.
+PIECE_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -84,13 +86,19 @@ def word_spans(data: np.ndarray, offsets: np.ndarray,
 
 
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of every word; ``lower`` first turns A-Z into a-z."""
-    if not len(starts):
-        return np.empty(0, np.uint64)
+    """A 64-bit hash of every word, given in order; ``lower`` first turns A-Z
+    into a-z."""
     codes = _BYTE_CODES[_LOWER] if lower else _BYTE_CODES
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(codes[data] * _table("up", len(data))[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _table("down", len(data))[starts])
+    hashes, word = np.empty(len(starts), np.uint64), 0
+    while word < len(starts):
+        begin = starts[word]
+        last = max(word + 1, int(np.searchsorted(ends, begin + PIECE_BYTES, side="right")))
+        piece, first = data[begin:ends[last - 1]], starts[word:last] - begin
+        sums = np.zeros(len(piece) + 1, dtype=np.uint64)
+        np.cumsum(codes[piece] * _table("up", len(piece))[:len(piece)], out=sums[1:])
+        hashes[word:last] = mix((sums[ends[word:last] - begin] - sums[first]) * _table("down", len(piece))[first])
+        word = last
+    return hashes
 
 
 def slices(offsets: np.ndarray, limit: int = SLICE_BYTES):

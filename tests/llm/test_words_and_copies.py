@@ -8,6 +8,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from brindle.llm import spelling
+from brindle.llm import spelling, words
 from brindle.llm.corpus import saved
 from brindle.llm.exact_copies import add_to_summary, document_copies, frequent_values, label_copies, remove_copies
 from brindle.llm.spelling import document_spelling_variants, last_forms, near_words, spelling_variants, trie_paths
@@ -203,3 +204,16 @@ def test_queries_over_the_tables(spark, data_root):
 def test_rows_of_megabytes_are_saved_in_small_files(spark):
     kept = saved(spark.range(10).coalesce(1), "words_and_copies", rows_per_file=4)
     assert len(kept.inputFiles()) == 3 and kept.count() == 10
+
+
+def test_hashing_a_long_text_takes_little_memory():
+    # One word is longer than a piece, so pieces end at different places.
+    data = np.frombuffer(b"some Words and more " * 200_000 + b"x" * 300_000 + b" some Words", dtype=np.uint8)
+    starts, ends, _ = words.word_spans(data, np.array([0, len(data)]))
+    tracemalloc.start()
+    hashes = words.hash_words(data, starts, ends)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * len(data)
+    assert (hashes[:800_000].reshape(-1, 4) == hashes[:4]).all() and (hashes[-2:] == hashes[:2]).all()
+    assert len(set(hashes.tolist())) == 5
