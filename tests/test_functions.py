@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brindle.functions.hashing import (bloom_false_positive_rate, bloom_false_positive_rate_value,
                                        length_bucket, letter_sum_bucket, unit_hash)
-from brindle.functions.text import bag_of_words, normalized_category, words
+from brindle.functions.text import bag_of_words, normalized_category, occurrences, words
 from brindle.functions.vectors import angular_from_cosine, cosine
 
 
@@ -21,6 +21,12 @@ def test_words_split_on_unicode_white_space_and_keep_case(spark):
     assert got == [["A", "b", "C"], [], [], ["x", "y", "z", "example!"], None]
 
 
+def test_occurrences_count_each_term_of_an_array(spark):
+    df = spark.createDataFrame([(["b", "", "a", "b", "b"],), ([],), (["x"],), (None,)], "t array<string>")
+    got = [r[0] and [tuple(x) for x in r[0]] for r in df.select(occurrences("t")).collect()]
+    assert got == [[("", 1), ("a", 1), ("b", 3)], [], [("x", 1)], None]
+
+
 def test_bag_of_words_matches_the_ml_tokenizer(spark):
     texts = [" A  b\tC  ", "", "  ", "One two", "\ttab lead", "a b c", "trailing \t",
              "MiXeD Case\nline", "ÉtÉ cafÉ"]

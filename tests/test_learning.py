@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -228,6 +229,16 @@ def test_base_features_equal_the_count_triples_and_labels(spark, sf001):
     assert {r["id"]: r["label"] for r in feats} == truth
 
 
+def test_count_vectors_never_group_the_terms_of_many_sentences(spark, sf001):
+    """A task that grouped by sentence and term would hold all its counts."""
+    from brindle.plans.features import count_vectors
+    from tests.helpers import plan_text
+
+    plan = plan_text(count_vectors(spark, sf001))
+    grouped = re.findall(r"Aggregate\(keys?=\[(sentence_id[^\]]*)\]", plan)
+    assert grouped and not any("term" in keys for keys in grouped)
+
+
 def test_logistic_regression_is_repeatable_and_beats_majority(spark, sf001):
     from brindle.plans.classify import logistic_regression
 
