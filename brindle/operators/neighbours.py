@@ -33,6 +33,7 @@ from brindle.sources.files import materialize
 SEED = 1024
 TABLES = 32
 BITS = 48
+PAIRS_PER_TASK = 500_000    # pairs of a query and a vector that a task of a search scores
 QUERY_BLOCK = 4096    # queries that are sent to all tasks at once
 SCORE_ROWS = 1000     # vectors that a task compares with them at once
 
@@ -161,8 +162,10 @@ def search_index(queries: DataFrame, folder: str, k: int) -> DataFrame:
     places = _query_blocks(codes, side_codes(asked, "query_id", f"{folder}/functions", settings.bits))
     reach = math.ceil(k / settings.block_size)    # blocks on each side that hold k vectors
     around = places.withColumn("block", F.explode(F.sequence(F.col("block") - reach, F.col("block") + reach)))
+    # The number of pairs grows faster than that of vectors; so does the number of tasks, and none gets more to hold.
+    tasks = math.ceil(places.count() * (2 * reach + 1) * settings.block_size / PAIRS_PER_TASK) or 1
     # A vector that several tables find is scored once.
-    met = codes.join(around, ["table", "block"]).select("query_id", "vec_id").distinct()
+    met = codes.join(around, ["table", "block"]).select("query_id", "vec_id").repartition(tasks, "vec_id").distinct()
     scored = (met.join(units, "vec_id").join(asked.withColumnRenamed("unit", "asked"), "query_id")
               .select("query_id", "vec_id", dot(F.col("asked"), F.col("unit")).alias("cosine")))
     return _ranked(scored, k)

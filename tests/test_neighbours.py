@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 
 import numpy as np
@@ -14,6 +15,7 @@ from brindle.operators.neighbours import (build_index, exact_neighbours, load_ha
 from brindle.operators.similarity import candidate_search
 from brindle.plans.vectors import lsh_candidate_recall, vector_neighbour_search
 from brindle.sources.tables import read_table
+from tests.helpers import plan_text
 
 DIM = 6
 INVALID = [None, [], [0.0] * DIM, [1.0] * (DIM - 1), [1.0, None] + [0.0] * (DIM - 2), [float("nan")] + [1.0] * (DIM - 1),
@@ -130,3 +132,17 @@ def test_neighbour_jobs_over_the_tables(spark, sf001, scratch):
         assert (r.n_candidates, r.n_found, r.n_exact) == (len(near), len(near & set(best[q.query_id])), 10)
         assert (r.kth_cosine, r.recall) == (pytest.approx(min(best[q.query_id].values())), r.n_found / 10)
     assert np.mean([r.recall for r in report.values()]) > np.mean([r.n_candidates for r in report.values()]) / codes[0].count()
+
+
+def test_a_search_deals_its_pairs_over_more_tasks_as_they_grow(spark, scratch, monkeypatch):
+    vectors, asked = _tables(spark, 300, 20)
+    build_index(vectors, scratch, DIM)
+    found = []
+    for pairs in (5000, 500):
+        monkeypatch.setattr(neighbours, "PAIRS_PER_TASK", pairs)
+        answer = search_index(asked, scratch, 5)
+        found.append((sorted(answer.collect()), re.findall(r"hashpartitioning\(vec_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan_text(answer))))
+    (few, one), (many, more) = found
+    assert few == many and len(few) == 100
+    # 20 queries meet 3 blocks of 6 vectors in each of 32 tables: 11,520 pairs.
+    assert set(one) == {"3"} and set(more) == {"24"}
