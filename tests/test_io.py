@@ -33,6 +33,24 @@ def test_text_folder_keeps_lines_exactly(spark, scratch):
     assert Counter(got) == Counter(lines)
 
 
+def test_many_text_folders_are_listed_in_few_tasks(spark, scratch):
+    lines = spark.range(150).selectExpr("id AS file", "concat('line ', id) AS line")
+    lines.coalesce(1).write.partitionBy("file").text(f"{scratch}/text")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    context, before = spark.sparkContext, spark.conf.get(setting, None)
+    context.setJobGroup(scratch, "listing")
+    try:
+        found = read_text_lines(spark, f"{scratch}/text")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup(scratch) for s in status.getJobInfo(job).stageIds]
+    tasks = [status.getStageInfo(s).numTasks for s in stages]
+    assert tasks and max(tasks) <= 4 * context.defaultParallelism
+    assert spark.conf.get(setting, None) == before
+    assert Counter(r["value"] for r in found.collect()) == Counter(f"line {k}" for k in range(150))
+
+
 def test_ingest_splits_valid_and_quarantined_sentences(spark, scratch):
     ts = "2024-03-01 10:00:00"
     # Made-up review sentences covering every validation outcome.
